@@ -15,7 +15,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -24,11 +23,22 @@ from posflow.tables import CATALOG, REFRESH_LOG, partition_column, read_table, t
 from posflow.workspace import exists, fresh_dir, remove_own
 
 
+def clustered(df: DataFrame, partition_by: str) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    A ``rebalance`` hint shuffles by the partition column and lets adaptive
+    execution coalesce small partitions and split skewed ones into
+    advisory-sized pieces, so a day holding a large share of the rows is
+    written by several tasks and a small day by one, instead of every task
+    writing a small file into every day.
+    """
+    return df.hint("rebalance", partition_by)
+
+
 def _writer(df: DataFrame, partition_by: str | None):
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(partition_by)
-    return w
+        return clustered(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
+    return df.write.mode("overwrite")
 
 
 def replace_table(
@@ -49,7 +59,7 @@ def replace_table(
     target = table_path(root, name)
     if reads_target:
         scratch = fresh_dir(spark, f"rewrite-{name}")
-        _writer(df, part).parquet(scratch)
+        df.write.mode("overwrite").parquet(scratch)
         staged = spark.read.schema(df.schema).parquet(scratch).select(*df.columns)
         _writer(staged, part).parquet(target)
         remove_own(spark, scratch)
@@ -94,11 +104,11 @@ def replace_deliveries(df: DataFrame, root: str, name: str, column: str = "deliv
     """Replace every delivery partition that ``df`` has rows for, in one job.
 
     Dynamic partition overwrite touches only the partitions present in
-    ``df``. Rows are written by the tasks that hold them (Spark sorts each
-    task's rows by partition), so no shuffle is added.
+    ``df``.
     """
     (
-        df.write.mode("overwrite")
+        clustered(df, column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(table_path(root, name))
@@ -106,11 +116,7 @@ def replace_deliveries(df: DataFrame, root: str, name: str, column: str = "deliv
 
 
 def write_by_day(df: DataFrame, root: str, name: str, column: str = "purchase_date", reads_target: bool = False) -> DataFrame:
-    """Rebuild a table partitioned by a date column; return it as read back.
-
-    No repartition by the date: a single day can be a large share of the
-    data, so each task writes the days it holds and no task gathers a day.
-    """
+    """Rebuild a table partitioned by a date column; return it as read back."""
     return replace_table(df, root, name, reads_target=reads_target, partition_by=column)
 
 
@@ -186,7 +192,3 @@ def backup_tables(
         ]
     )
     return spark.createDataFrame(report, schema)
-
-
-def with_literal_partition(df: DataFrame, column: str, value: str) -> DataFrame:
-    return df.withColumn(column, F.lit(value))
