@@ -113,3 +113,21 @@ def join_dimension(
         return fact.join(b, cond, how)
     hot = hot_keys(fact, on[0][0]) if salt_from else []
     return salted_join(fact, dim, on, how, hot, salt_from or [])
+
+
+def multiple_matches(target: DataFrame, source: DataFrame, target_key: str, source_key: str) -> DataFrame:
+    """Keys where a target row would match several source rows, with the match count.
+
+    A SQL ``UPDATE ... FROM`` fails on such keys, while a join silently
+    multiplies the target rows; this reports them before anything is written.
+    The source is reduced to its repeated keys first, so only those meet the
+    target (a semi join on a small side).
+    """
+    repeated = (
+        source.groupBy(F.col(source_key).alias("key"))
+        .agg(F.count(F.lit(1)).alias("matches"))
+        .where(F.col("matches") > 1)
+    )
+    repeated = broadcast_if_small(repeated)
+    keys = target.select(F.col(target_key).alias("key"))
+    return repeated.join(keys, "key", "left_semi")

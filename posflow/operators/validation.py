@@ -85,5 +85,16 @@ def accepted_good_lines(validated: DataFrame, report: DataFrame, file_col: str)
     return validated.where(F.col("reason").isNull()).join(F.broadcast(ok), file_col, "left_semi")
 
 
+def apply_error_budget(validated: DataFrame, feed: Feed, file_col: str = "source_file") -> tuple[DataFrame, DataFrame]:
+    """Per file of one feed: the budget report, and the good lines of accepted files.
+
+    Files within the feed's budget load their good lines; a file over it
+    contributes nothing, so its destination stays as it was.
+    """
+    tagged = validated.withColumn("feed", F.lit(feed.name))
+    report = error_budget_report(tagged, file_col, {feed.name: feed.max_bad_rows})
+    return report, accepted_good_lines(tagged, report, file_col).drop("feed")
+
+
 def feed_budgets(feeds: Mapping[str, Feed]) -> dict[str, int]:
     return {name: f.max_bad_rows for name, f in feeds.items()}

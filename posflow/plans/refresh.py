@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from posflow.functions.timecols import to_date_value
 from posflow.operators import identity, masters, sales
+from posflow.operators.joins import multiple_matches
 from posflow.plans.common import run_date, scheduled_refresh_time
 from posflow.sinks.tables import append_refresh_marker, ensure_table, replace_table, write_by_day
 from posflow.tables import MEMBER_MASTER, PRODUCT_MASTER, read_table
@@ -100,6 +101,9 @@ def remap_staging(spark: SparkSession, warehouse: str) -> Written:
     """
     st = read_table(spark, warehouse, "transaction_source")
     links = read_table(spark, warehouse, "old_new_id")
+    ambiguous = multiple_matches(st, links, "member", "old_id").count()
+    if ambiguous:
+        log.warning("%d sales members match several link rows (copies differing only in dummy)", ambiguous)
     flagged = identity.remap_members(st, links, with_flag=True)
     scratch = fresh_dir(spark, "remap")
     flagged.write.mode("overwrite").parquet(scratch)

@@ -267,3 +267,23 @@ def test_previous_run_status(spark):
     assert got == {1: (None, False), 2: (1, False), 3: (2, True), 4: (3, True), 5: (None, False)}
     decisions = {r["pipeline"]: r["action"] for r in runs.rerun_decisions(df).collect()}
     assert decisions == {1: "rerun", 2: "skip"}
+
+
+def test_multiple_matches_and_budget_operator(spark):
+    from posflow.operators.joins import multiple_matches
+
+    target = spark.createDataFrame([("7",), ("8",)], "member string")
+    source = links_df(spark, [("7", "9")]).unionByName(links_df(spark, [("7", "9")], dummy="1"))
+    assert [tuple(r) for r in multiple_matches(target, source, "member", "old_id").collect()] == [("7", 2)]
+    feed = FEEDS["brand"]
+    lines = spark.createDataFrame(
+        [("f1", "b1", "Tea", "0"), ("f1", "b2", None, "0"), ("f2", "b3", None, "0")], "source_file string, brand_code string, brand_name string, dummy string"
+    )
+    none_allowed = feed.__class__(**{**feed.__dict__, "max_bad_rows": 0})
+    report, good = validation.apply_error_budget(validation.validate_rows(lines, none_allowed), none_allowed)
+    assert {r["source_file"]: r["accepted"] for r in report.collect()} == {"f1": False, "f2": False}
+    assert good.count() == 0
+    one_allowed = feed.__class__(**{**feed.__dict__, "max_bad_rows": 1})
+    report, good = validation.apply_error_budget(validation.validate_rows(lines, one_allowed), one_allowed)
+    assert {r["source_file"]: r["accepted"] for r in report.collect()} == {"f1": True, "f2": True}
+    assert [r["brand_code"] for r in good.collect()] == ["b1"]
