@@ -159,3 +159,23 @@ def id_link_closure(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     other = state.select(F.col("x").alias("x2"), F.col("mx").alias("mx2"))
     j = join_dimension(state.join(sources, "x", "left_semi"), other, [("ptr", "x2")], how="inner", salt_from=["x"])
     return j.select(F.col("x").alias("old_id"), F.col("mx2").alias("final_id"), (~F.col("pt")).alias("in_cycle"))
+
+
+def second_run_moves(staging: DataFrame, links: DataFrame) -> DataFrame:
+    """Members that one more nightly run would move again, with their lines and amount.
+
+    A run remaps ``member`` once through the stored links; the next run, with
+    links rebuilt from the same staging, remaps the result once more. Sales
+    are aggregated per member before either lookup, and both lookups use the
+    small link side.
+    """
+    nxt = broadcast_if_small(next_ids(links))
+    per_member = staging.groupBy("member").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+    first = per_member.join(nxt, per_member["member"] == nxt["old_id"], "left").select(
+        F.coalesce("new_id", "member").alias("member_after_one_run"), "lines", "amount"
+    )
+    first = first.groupBy("member_after_one_run").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
+    second = first.join(nxt, first["member_after_one_run"] == nxt["old_id"], "inner")
+    return second.where(F.col("new_id") != F.col("member_after_one_run")).select(
+        "member_after_one_run", F.col("new_id").alias("member_after_two_runs"), "lines", "amount"
+    )

@@ -299,3 +299,18 @@ def daily_totals_check(staging: DataFrame, fact: DataFrame) -> DataFrame:
         "matches",
         (F.col("staging_lines") == F.col("fact_lines")) & (F.col("staging_amount") == F.col("fact_amount")),
     )
+
+
+def trailing_blank_product_codes(staging: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales product codes missing from the master only because of trailing blanks.
+
+    Per raw code that matches no master code exactly but does once trailing
+    ASCII spaces are removed: the master code, lines and amount. Sales are
+    aggregated per code before meeting the master.
+    """
+    per_code = staging.groupBy("jan_code").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+    codes = broadcast_if_small(products.select(F.col("jan_code").alias("k")).where(F.col("k").isNotNull()).distinct())
+    unmatched = per_code.join(codes, per_code["jan_code"] == codes["k"], "left_anti")
+    trimmed = unmatched.withColumn("master_code", F.regexp_replace("jan_code", " +$", ""))
+    fixable = trimmed.join(codes, trimmed["master_code"] == codes["k"], "inner")
+    return fixable.select("jan_code", "master_code", "lines", "amount")

@@ -105,3 +105,8 @@ def daily_totals_after_rebuild(spark: SparkSession, root: str) -> DataFrame:
     st = staging(spark, root)
     fact = sales.build_sales(identity.remap_members(st, advanced_links(spark, root)))
     return reports.daily_totals_check(st, fact)
+
+
+def second_run_member_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Members one more nightly run would move again (the remap is not idempotent)."""
+    return identity.second_run_moves(staging(spark, root), advanced_links(spark, root))

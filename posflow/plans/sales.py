@@ -160,3 +160,7 @@ def sales_by_maker_brand_report(spark: SparkSession, root: str) -> DataFrame:
 def dangling_product_references_report(spark: SparkSession, root: str) -> DataFrame:
     d = _dims(spark, root)
     return reports.dangling_product_references(d["products"], d["items"], d["makers"], d["brands"], d["soo"])
+
+
+def trailing_blank_product_codes_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trailing_blank_product_codes(staging(spark, root), read_table(spark, root, "product_master"))

@@ -32,6 +32,7 @@ CASES = [
     ("monthly_sales_by_item_division", P.monthly_sales_by_item_division_report),
     ("monthly_sales_by_soo_division", P.monthly_sales_by_soo_division_report),
     ("sales_by_maker_brand", P.sales_by_maker_brand_report),
+    ("trailing_blank_product_codes", P.trailing_blank_product_codes_report),
 ]
 
 
