@@ -35,9 +35,10 @@ def clustered(df: DataFrame, partition_by: str) -> DataFrame:
     return df.hint("rebalance", partition_by)
 
 
-def _writer(df: DataFrame, partition_by: str | None):
+def _writer(df: DataFrame, partition_by: str | None, cluster: bool = True):
     if partition_by:
-        return clustered(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
+        rows = clustered(df, partition_by) if cluster else df
+        return rows.write.mode("overwrite").partitionBy(partition_by)
     return df.write.mode("overwrite")
 
 
@@ -48,11 +49,14 @@ def replace_table(
     reads_target: bool = False,
     partition_by: str | None = None,
     schema: T.StructType | None = None,
+    cluster: bool = True,
 ) -> DataFrame:
     """Create or wholly replace table ``name`` with ``df``; return the table as read back.
 
     With ``reads_target`` the rows go through a scratch copy first, which
-    makes a query over the table itself safe to write back.
+    makes a query over the table itself safe to write back. ``cluster=False``
+    writes each task's rows as they are, for inputs whose tasks already hold
+    only a few partition values.
     """
     spark = df.sparkSession
     part = partition_by if partition_by is not None else partition_column(name)
@@ -61,10 +65,10 @@ def replace_table(
         scratch = fresh_dir(spark, f"rewrite-{name}")
         df.write.mode("overwrite").parquet(scratch)
         staged = spark.read.schema(df.schema).parquet(scratch).select(*df.columns)
-        _writer(staged, part).parquet(target)
+        _writer(staged, part, cluster).parquet(target)
         remove_own(spark, scratch)
     else:
-        _writer(df, part).parquet(target)
+        _writer(df, part, cluster).parquet(target)
     return read_table(spark, root, name, schema=schema if schema is not None else _schema_of(name, df))
 
 
@@ -115,9 +119,16 @@ def replace_deliveries(df: DataFrame, root: str, name: str, column: str = "deliv
     )
 
 
-def write_by_day(df: DataFrame, root: str, name: str, column: str = "purchase_date", reads_target: bool = False) -> DataFrame:
+def write_by_day(
+    df: DataFrame,
+    root: str,
+    name: str,
+    column: str = "purchase_date",
+    reads_target: bool = False,
+    cluster: bool = True,
+) -> DataFrame:
     """Rebuild a table partitioned by a date column; return it as read back."""
-    return replace_table(df, root, name, reads_target=reads_target, partition_by=column)
+    return replace_table(df, root, name, reads_target=reads_target, partition_by=column, cluster=cluster)
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
