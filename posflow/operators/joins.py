@@ -101,17 +101,21 @@ def join_dimension(
     on: Sequence[tuple[str, str]],
     how: str = "left",
     salt_from: Sequence[str] | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Join a fact to a dimension: broadcast when small, else salt hot keys."""
+    """Join a fact to a dimension: broadcast when small, else salt hot keys.
+
+    ``max_broadcast_rows`` defaults to the module's ``BROADCAST_MAX_ROWS``.
+    """
     cond = None
-    if rows_at_most(dim, max_broadcast_rows):
+    limit = BROADCAST_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if rows_at_most(dim, limit):
         b = F.broadcast(dim)
         for lk, rk in on:
             c = fact[lk] == b[rk]
             cond = c if cond is None else cond & c
         return fact.join(b, cond, how)
-    hot = hot_keys(fact, on[0][0]) if salt_from else []
+    hot = hot_keys(fact, on[0][0], share=HOT_KEY_SHARE) if salt_from else []
     return salted_join(fact, dim, on, how, hot, salt_from or [])
 
 

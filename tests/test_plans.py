@@ -73,3 +73,21 @@ def test_dedupe_has_partial_group_limit_before_the_shuffle(spark, sf001):
     plan = plan_of(masters.dedupe_products(masters.staged_products(read_table(spark, sf001, "product_feed"))))
     exchange_at = plan.index("Exchange hashpartitioning")
     assert "WindowGroupLimit" in plan[exchange_at:]
+
+
+def test_wide_table_through_shuffle_joins_equals_broadcast_joins(spark, sf001, monkeypatch):
+    """With no side small enough to broadcast, every join takes the shuffle
+    path (salting the hot members and products) and the rows stay the same."""
+    fact = sales.build_sales(read_table(spark, sf001, "pos_lines"))
+    dims = P._dims(spark, sf001)
+    expected = rows_of_spark(sales.denormalize_sales(fact, **dims))
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.02)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = sales.denormalize_sales(fact, **dims)
+        plan = plan_of(wide)
+        assert "BroadcastHashJoin" not in plan and "__salt" in plan
+        assert_same_rows(rows_of_spark(wide), expected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
