@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from posflow.llm.texts import LOWER, NOT_LETTER, Block, blocks, column, hash_ranges, row_of, split_words
 
@@ -181,11 +182,11 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, id_column: s
     return fit(texts, table["toxic"].to_numpy().astype(np.float64), np.array(table["lang"].to_pylist(), dtype=object))
 
 
-def score(docs: DataFrame, classifier: Classifier, text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """``id_column``, ``score`` (0 to 1) and ``predicted`` (1 from THRESHOLD on) of every whole text.
+def score(docs: DataFrame, classifier: Classifier, text: str = "text") -> DataFrame:
+    """``row`` (all columns of ``docs``), ``score`` (0 to 1) and ``predicted`` (1 from THRESHOLD on).
 
     The language whose letters are most like the text's decides which calibrated
-    threshold is moved to THRESHOLD. A null text scores as an empty one.
+    threshold is moved to THRESHOLD. Whole texts are scored, a null text as an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
     base = np.log(THRESHOLD / (1 - THRESHOLD))
@@ -197,12 +198,11 @@ def score(docs: DataFrame, classifier: Classifier, text: str = "text", id_column
                 found = features(block)
                 shift = cuts[(found.letters @ letters.T).argmax(axis=1)]
                 scores = 1 / (1 + np.exp(-np.clip(logits(weights, found) - shift + base, -30, 30)))
-                keys = batch.column(0).slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays([keys, pa.array(scores, pa.float64())], names=["key", "score"])
+                rows = batch.column(0).slice(block.first, block.rows)
+                yield pa.RecordBatch.from_arrays([rows, pa.array(scores, pa.float64())], names=["row", "score"])
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    rows = docs.select(F.col(id_column).alias("key"), F.col(text).alias("text"))
-    scored = rows.mapInArrow(run, f"key {kind}, score double").withColumnRenamed("key", id_column)
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    scored = rows.mapInArrow(run, StructType([rows.schema["row"], StructField("score", DoubleType())]))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
@@ -211,4 +211,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     classifier = learn(docs, spark.read.parquet(f"{root}/labels.parquet").where(~held_out))
-    return score(docs, classifier).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = score(docs.select("doc_id", "text", held_out.alias("held_out")), classifier)
+    return scored.select("row.doc_id", "row.held_out", "score", "predicted")
