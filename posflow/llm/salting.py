@@ -1,0 +1,31 @@
+"""Joining rows with a summary of their own groups, when some groups are huge."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+SALTS = 8
+NO_ID = -(2**63)  # stands for a null id, so that joins by id need no null filters
+
+
+def no_nulls(**types: str) -> StructType:
+    """A schema without nulls. Spark then adds no null filters of its own, which would keep two uses from sharing a shuffle."""
+    schema = StructType()
+    for name, kind in types.items():
+        schema.add(name, kind, nullable=False)
+    return schema
+
+
+def spread(rows: DataFrame, key: str, by: str) -> DataFrame:
+    """``rows`` dealt out by ``key``, each group over SALTS tasks by a hash of ``by``."""
+    salt = F.coalesce(F.pmod(F.xxhash64(by), F.lit(SALTS)).cast("int"), F.lit(0))
+    return rows.withColumn("salt", salt).repartition(key, "salt")
+
+
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join spread ``rows`` with one row for each group; the rows are not shuffled again."""
+    copies = summary.withColumn("salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
+    return rows.join(copies, [key, "salt"]).drop("salt")
+

@@ -117,6 +117,13 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix(out)
 
 
+def hash_overlapping(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit polynomial hashes of any byte ranges; needs 24 bytes of memory for each byte of ``data``."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power(len(data), False), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power(len(data), True)[start])
+
+
 def window_hashes(units: np.ndarray, size: int) -> np.ndarray:
     """Rabin-Karp hashes of every ``size`` consecutive units; the caller drops those that cross rows."""
     n = max(0, len(units) - size + 1)

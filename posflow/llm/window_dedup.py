@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from posflow.llm.salting import NO_ID, no_nulls, spread, with_summary
 from posflow.llm.texts import (
     Block,
     Words,
@@ -84,8 +85,8 @@ def remove_repeated_windows(docs: DataFrame, size: int = 13, text: str = "text",
     smaller id. Windows are those of the input. A null or empty text has no words. Rows
     without an id are returned whole, and rows that share an id count as one document.
     """
-    rows = docs.select(F.col(id_column).alias("doc"), F.col(text).alias("text"))
-    schema = "doc long, value long"
+    rows = docs.select(F.coalesce(id_column, F.lit(NO_ID)).alias("doc"), F.col(text).alias("text"))
+    schema = no_nulls(doc="long", value="long")
 
     def samples(_: pa.RecordBatch, block: Block) -> tuple[np.ndarray, np.ndarray]:
         words, at, _, found = _windows(block, size)
@@ -119,16 +120,17 @@ def remove_repeated_windows(docs: DataFrame, size: int = 13, text: str = "text",
                     names=["doc", "n_words", "n_removed", "kept"],
                 )
 
-    known = rows.where("doc is not null")
-    sampled = known.mapInArrow(_emit(samples), schema)
-    shared = sampled.groupBy("value").count().where("count > 1").select("value")
-    worth = _lists(sampled.join(shared, "value", "left_semi"))
-    windows = rows.join(worth, "doc", "left").where("found is not null").mapInArrow(_emit(repeated), schema)
+    known = rows.where(F.col("doc") != NO_ID)
+    sampled = spread(known.mapInArrow(_emit(samples), schema), "value", "doc")
+    shared = sampled.groupBy("value").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("value")
+    worth = _lists(with_summary(sampled, shared, "value"))
+    texts = rows.join(worth.hint("shuffle_hash"), "doc", "left").where("found is not null")
+    windows = spread(texts.mapInArrow(_emit(repeated), schema), "value", "doc")
     first = windows.groupBy("value").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    later = _lists(windows.join(first, "value").where("doc > first"))
-    return rows.join(later, "doc", "left").mapInArrow(
+    later = _lists(with_summary(windows, first.drop("last"), "value").where("doc > first"))
+    return rows.join(later.hint("shuffle_hash"), "doc", "left").mapInArrow(
         cut, "doc long, n_words long, n_removed long, kept string"
-    ).withColumnRenamed("doc", id_column)
+    ).withColumn("doc", F.nullif("doc", F.lit(NO_ID))).withColumnRenamed("doc", id_column)
 
 
 def _lists(found: DataFrame) -> DataFrame:
