@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posflow.llm.salting import NO_ID, no_nulls, spread, with_summary
+from posflow.llm.sharing import NO_ID, no_nulls
 from posflow.llm.texts import (
     Block,
     Words,
@@ -121,13 +121,13 @@ def remove_repeated_windows(docs: DataFrame, size: int = 13, text: str = "text",
                 )
 
     known = rows.where(F.col("doc") != NO_ID)
-    sampled = spread(known.mapInArrow(_emit(samples), schema), "value", "doc")
+    sampled = known.mapInArrow(_emit(samples), schema).repartition("value")
     shared = sampled.groupBy("value").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("value")
-    worth = _lists(with_summary(sampled, shared, "value"))
+    worth = _lists(sampled.join(shared, "value"))
     texts = rows.join(worth.hint("shuffle_hash"), "doc", "left").where("found is not null")
-    windows = spread(texts.mapInArrow(_emit(repeated), schema), "value", "doc")
+    windows = texts.mapInArrow(_emit(repeated), schema).repartition("value")
     first = windows.groupBy("value").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    later = _lists(with_summary(windows, first.drop("last"), "value").where("doc > first"))
+    later = _lists(windows.join(first.drop("last"), "value").where("doc > first"))
     return rows.join(later.hint("shuffle_hash"), "doc", "left").mapInArrow(
         cut, "doc long, n_words long, n_removed long, kept string"
     ).withColumn("doc", F.nullif("doc", F.lit(NO_ID))).withColumnRenamed("doc", id_column)
