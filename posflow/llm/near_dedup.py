@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, text: str = "text
     nodes = signed.groupBy(*content).agg(F.min("doc").alias("node"))
     members = signed.select("doc", *content).join(nodes, content).select("doc", "n", "node")
     banded = signed.join(nodes.select(F.col("node").alias("doc")), "doc", "left_semi").select(
-        "doc", "sketch", F.explode("bands").alias("band")
+        "doc", F.explode("bands").alias("band")
     )
     shared = banded.groupBy("band").agg(F.min("doc").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     buckets = banded.join(shared, "band").checkpoint()
@@ -190,8 +190,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, text: str = "text
         right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
         return pairs.join(right, "b").join(left, "a").mapInArrow(_confirm(similarity), "a long, b long")
 
-    sketch = buckets.select(F.col("doc").alias("pivot"), F.col("sketch").alias("other")).distinct()
-    stars = buckets.where("doc != pivot").select("pivot", "doc", "sketch").distinct().join(sketch, "pivot")
+    sketches = signed.select("doc", "sketch")
+    others = signed.select(F.col("doc").alias("pivot"), F.col("sketch").alias("other"))
+    stars = buckets.where("doc != pivot").select("pivot", "doc").distinct().join(sketches, "doc").join(others, "pivot")
     links = confirmed(_near(stars, most)).checkpoint()
     for all_pairs in (False, True):
         components = connected(links)
@@ -199,7 +200,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, text: str = "text
             "component", F.coalesce("component", "doc")
         )
         mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_buckets = grouped.join(mixed.where("low < high"), "band").select("band", "doc", "component", "sketch")
+        open_buckets = grouped.join(mixed.where("low < high"), "band").select("band", "doc", "component").join(sketches, "doc")
         pairs = open_buckets.groupBy("band").applyInArrow(_bucket_pairs(most, all_pairs), "a long, b long").distinct()
         links = links.union(confirmed(pairs)).checkpoint()
     components = connected(links).select(F.col("doc").alias("node"), "component")
