@@ -102,27 +102,39 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([keys, pa.array(content, pa.binary())], names=["doc", "shingles"])
 
 
-def _bucket_pairs(most: int, all_pairs: bool):
-    """Pairs of a bucket's texts that are in different groups and may be similar.
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of distinct hashes are linked."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
 
-    Unless all pairs are asked for, each text names its most similar one in every other group.
+
+def _bucket_links(most: int, similarity: float):
+    """Links between texts of a bucket that are still in different groups.
+
+    Each text outside the largest group is compared with those of other groups, the
+    most similar sketches first, until it is linked with them or none is near enough.
     """
+    percent = round(100 * similarity)
 
     def run(table: pa.Table) -> pa.Table:
-        docs, groups = table["doc"].to_numpy(), table["component"].to_numpy()
+        docs, groups = table["doc"].to_numpy(), table["component"].to_numpy().copy()
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(docs), -1)
-        left, right = [], []
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
         names, sizes = np.unique(groups, return_counts=True)
-        for row in np.flatnonzero(groups != names[sizes.argmax()]):  # of the largest group only the other side is needed
+        links = []
+        for row in np.flatnonzero(groups != names[sizes.argmax()]).tolist():
             differ = np.bitwise_count(sketches ^ sketches[row]).sum(axis=1)
             near = np.flatnonzero((differ <= most) & (groups != groups[row]))
-            if not all_pairs and len(near):
-                near = near[np.lexsort((differ[near], groups[near]))]
-                near = near[np.concatenate([[True], groups[near][1:] != groups[near][:-1]])]
-            left.append(np.full(len(near), docs[row]))
-            right.append(docs[near])
-        a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (left, right))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            for other in near[np.argsort(differ[near], kind="stable")].tolist():
+                if groups[other] != groups[row] and _similar(sets[row], sets[other], percent):
+                    links.append((docs[row], docs[other]))
+                    groups[groups == groups[row]] = groups[other]
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
     return run
 
@@ -133,13 +145,8 @@ def _confirm(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = np.zeros(batch.num_rows, dtype=bool)
-            for k, (a, b) in enumerate(zip(column(batch, "left"), column(batch, "right"), strict=True)):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
-                    both = np.concatenate([a, b])
-                    both.sort(kind="stable")
-                    shared = int((both[1:] == both[:-1]).sum())
-                    linked[k] = 100 * shared >= percent * (len(both) - shared)
+            for k, pair in enumerate(zip(column(batch, "left"), column(batch, "right"), strict=True)):
+                linked[k] = _similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     return run
@@ -194,15 +201,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, text: str = "text
     others = signed.select(F.col("doc").alias("pivot"), F.col("sketch").alias("other"))
     stars = buckets.where("doc != pivot").select("pivot", "doc").distinct().join(sketches, "doc").join(others, "pivot")
     links = confirmed(_near(stars, most)).checkpoint()
-    for all_pairs in (False, True):
-        components = connected(links)
-        grouped = buckets.where("size > 2").join(components, "doc", "left").withColumn(
-            "component", F.coalesce("component", "doc")
-        )
-        mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_buckets = grouped.join(mixed.where("low < high"), "band").select("band", "doc", "component").join(sketches, "doc")
-        pairs = open_buckets.groupBy("band").applyInArrow(_bucket_pairs(most, all_pairs), "a long, b long").distinct()
-        links = links.union(confirmed(pairs)).checkpoint()
+    grouped = buckets.where("size > 2").join(connected(links), "doc", "left").withColumn(
+        "component", F.coalesce("component", "doc")
+    )
+    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    undecided = grouped.join(mixed.where("low < high"), "band").select("band", "doc", "component")
+    content = undecided.join(sketches, "doc").join(sets, "doc")
+    links = links.union(content.groupBy("band").applyInArrow(_bucket_links(most, similarity), "a long, b long"))
     components = connected(links).select(F.col("doc").alias("node"), "component")
     found = members.join(components, "node", "left").select("doc", "n", F.coalesce("component", "node").alias("component"))
     return rows.select("doc").join(found, "doc", "left").select(
