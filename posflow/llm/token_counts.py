@@ -55,7 +55,8 @@ def count_document_tokens(blocks: DataFrame, separator: int, id_type: str = "<u2
     before = F.sum(F.size("pieces") - 1).over(
         Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    pieces = found.select("file", F.coalesce(before, F.lit(0)).alias("before"), F.posexplode("pieces").alias("at", "n"), (F.size("pieces") - 1).alias("last"))
+    placed = found.withColumn("before", F.coalesce(before, F.lit(0)))  # before the rows are exploded
+    pieces = placed.select("file", "before", (F.size("pieces") - 1).alias("last"), F.posexplode("pieces").alias("at", "n"))
     counted = pieces.groupBy("file", (F.col("before") + F.col("at")).alias("document")).agg(
         F.sum("n").alias("n_tokens"), F.max(F.col("at") < F.col("last")).alias("ended")
     )
