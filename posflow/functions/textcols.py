@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits, after trimming ASCII spaces.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +21,7 @@ def is_blank(c: Column | str) -> Column:
 
 def trim_spaces(c: Column | str) -> Column:
     """Remove leading and trailing ASCII spaces only (not tabs or other blanks)."""
-    return F.regexp_replace(_col(c), r"^ +| +$", "")
+    return F.regexp_replace(_col(c), r"^ +| +\z", "")
 
 
 def integer_value(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def is_integer_text(c: Column | str) -> Column:
 def decimal_value(c: Column | str) -> Column:
     """A plain decimal number (digits, optional sign and point) as decimal(38,9), else NULL."""
     t = trim_spaces(c)
-    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("decimal(38,9)"))
+    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), t.try_cast("decimal(38,9)"))
 
 
 def differs(a: Column | str, b: Column | str) -> Column:

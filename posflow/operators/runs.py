@@ -34,7 +34,8 @@ def _run_status(runs: DataFrame, partitions: int | None = None) -> DataFrame:
 
     The previous run has the greatest ``(start_time, run_id)`` below the run's
     own. A rerun is needed when it has an error or did not finish (state
-    other than ``DONE``); a pipeline's first run needs none.
+    other than ``DONE``); a pipeline's first run needs none. A run that is listed
+    twice counts once.
 
     Runs are range-partitioned on ``(pipeline, start_time, run_id)``, so a
     pipeline with most of the history is split over many tasks by time. The
@@ -45,7 +46,7 @@ def _run_status(runs: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     r = script_runs(runs).select(
         "run_id", "pipeline", "start_time", _failed(F.struct("state", "error_result")).alias("__failed")
-    )
+    ).distinct()
     n = partitions or int(r.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(
         r.repartitionByRange(n, "pipeline", "start_time", "run_id").withColumn("__pid", F.spark_partition_id())

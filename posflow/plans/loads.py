@@ -80,7 +80,10 @@ def _scan_feed(spark: SparkSession, root: str, feed: Feed, uploads: list[tuple[i
     paths = [upload_file(root, uid, path) for uid, path in uploads]
     lines = read_feed(spark, paths, feed)
     validated = lines.select(
-        landed_upload_id(F.col(FILE_COLUMN), root).alias("upload_id"),
+        F.coalesce(
+            landed_upload_id(F.col(FILE_COLUMN), root),
+            F.raise_error(F.concat(F.lit("no upload folder in "), FILE_COLUMN)).cast("bigint"),
+        ).alias("upload_id"),
         *feed.columns,
         line_reason(feed).alias("reason"),
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, rows_of_spark
+from table_checks import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
 from posflow.operators import identity, joins, masters, sales

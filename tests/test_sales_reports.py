@@ -4,7 +4,7 @@ on the snapshot with nulls, repeated rows and repeated keys."""
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from table_checks import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 from posflow.plans import reference_sql
 from posflow.plans import sales as P
