@@ -117,6 +117,7 @@ def _bucket_links(most: int, similarity: float):
 
     Each text outside the largest group is compared with those of other groups, the
     most similar sketches first, until it is linked with them or none is near enough.
+    Two texts that share several bands are compared in the first of them.
     """
     percent = round(100 * similarity)
 
@@ -124,11 +125,14 @@ def _bucket_links(most: int, similarity: float):
         docs, groups = table["doc"].to_numpy(), table["component"].to_numpy().copy()
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(docs), -1)
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(docs), BANDS)
+        own = int((bands[0] == table["band"][0].as_py()).argmax())
         names, sizes = np.unique(groups, return_counts=True)
         links = []
         for row in np.flatnonzero(groups != names[sizes.argmax()]).tolist():
             differ = np.bitwise_count(sketches ^ sketches[row]).sum(axis=1)
             near = np.flatnonzero((differ <= most) & (groups != groups[row]))
+            near = near[(bands[near] == bands[row]).argmax(axis=1) == own]
             for other in near[np.argsort(differ[near], kind="stable")].tolist():
                 if groups[other] != groups[row] and _similar(sets[row], sets[other], percent):
                     links.append((docs[row], docs[other]))
@@ -206,7 +210,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, text: str = "text
     )
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     undecided = grouped.join(mixed.where("low < high"), "band").select("band", "doc", "component")
-    content = undecided.join(sketches, "doc").join(sets, "doc")
+    content = undecided.join(signed.select("doc", "sketch", "bands"), "doc").join(sets, "doc")
     links = links.union(content.groupBy("band").applyInArrow(_bucket_links(most, similarity), "a long, b long"))
     components = connected(links).select(F.col("doc").alias("node"), "component")
     found = members.join(components, "node", "left").select("doc", "n", F.coalesce("component", "node").alias("component"))
