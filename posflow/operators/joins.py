@@ -124,8 +124,8 @@ def multiple_matches(target: DataFrame, source: DataFrame, target_key: str, sour
 
     A SQL ``UPDATE ... FROM`` fails on such keys, while a join silently
     multiplies the target rows; this reports them before anything is written.
-    The source is reduced to its repeated keys first, so only those meet the
-    target (a semi join on a small side).
+    Only the source's repeated keys meet the target; if they are few, they are
+    broadcast and the target isn't shuffled by key.
     """
     repeated = (
         source.groupBy(F.col(source_key).alias("key"))
@@ -133,5 +133,4 @@ def multiple_matches(target: DataFrame, source: DataFrame, target_key: str, sour
         .where(F.col("matches") > 1)
     )
     repeated = broadcast_if_small(repeated)
-    keys = target.select(F.col(target_key).alias("key"))
-    return repeated.join(keys, "key", "left_semi")
+    return target.select(F.col(target_key).alias("key")).join(repeated, "key").distinct()

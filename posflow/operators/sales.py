@@ -114,25 +114,22 @@ def retain_by_instant(
 ) -> DataFrame:
     """Staging rows whose UTC instant is at or after the cutoff (09:00 JST).
 
-    Lines of the cutoff's JST day before 09:00 are purged. JST dates two or
-    more days after the cutoff day are kept without parsing.
+    Lines of the cutoff's JST day before 09:00 are purged. Every date is parsed:
+    one that can't be read fails the job, as its line could be wrongly deleted.
     """
     cutoff = instant_cutoff(as_of, months)
-    cutoff_day = date_text(cutoff.date())
-    ts = utc_instant("purchase_date", "purchase_time")
-    return staging.where(
-        F.col("purchase_date") >= F.lit(cutoff_day)
-    ).where(ts >= F.lit(cutoff).cast("timestamp_ntz"))
+    return staging.where(utc_instant("purchase_date", "purchase_time") >= F.lit(cutoff).cast("timestamp_ntz"))
 
 
 def retain_by_date(
     staging: DataFrame, as_of: dt.date | str, months: int = PURGE_MONTHS_BY_DATE, date_col: str = "purchase_date"
 ) -> DataFrame:
-    """Rows whose JST ``yyyyMMdd`` date is on or after the first of the month ``months`` back."""
+    """Rows whose JST ``yyyyMMdd`` date is on or after the first of the month ``months`` back.
+
+    A date that can't be read fails the job.
+    """
     cutoff = months_back(to_date_value(as_of), months)
-    return staging.where(F.col(date_col) >= F.lit(date_text(cutoff))).where(
-        strict_text_date(date_col) >= F.lit(cutoff)
-    )
+    return staging.where(strict_text_date(date_col) >= F.lit(cutoff))
 
 
 def retain_fact_by_date(fact: DataFrame, as_of: dt.date | str, months: int = PURGE_MONTHS_BY_DATE) -> DataFrame:

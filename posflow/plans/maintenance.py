@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from posflow.functions.timecols import to_date_value
 from posflow.operators import sales
 from posflow.plans.common import run_date
-from posflow.sinks.tables import backup_tables, replace_delivery, replace_table
+from posflow.sinks.tables import backup_tables, replace_delivery, replace_table, restore_interrupted
 from posflow.tables import PUBLISHED_TABLES, read_table
 
 
-def _as_of(spark: SparkSession, warehouse: str, as_of) -> dt.date:
+def _begin(spark: SparkSession, warehouse: str, as_of) -> dt.date:
+    """The purge's run date, once tables that an earlier run left half replaced are back."""
+    restore_interrupted(spark, warehouse)
     if as_of is not None:
         return to_date_value(as_of)
     return run_date(read_table(spark, warehouse, "transaction_source"))
@@ -27,18 +29,18 @@ def purge_staging_by_instant(
 
     The fact follows at its next rebuild. Applying it twice changes nothing.
     """
-    day = _as_of(spark, warehouse, as_of)
+    day = _begin(spark, warehouse, as_of)
     kept = sales.retain_by_instant(read_table(spark, warehouse, "transaction_source"), day, months)
-    return replace_table(kept, warehouse, "transaction_source", reads_target=True)
+    return replace_table(kept, warehouse, "transaction_source")
 
 
 def purge_staging_by_date(
     spark: SparkSession, warehouse: str, as_of: dt.date | str | None = None, months: int = 26
 ) -> DataFrame:
     """Rewrite the sales staging keeping JST dates on or after the first of the month ``months`` back."""
-    day = _as_of(spark, warehouse, as_of)
+    day = _begin(spark, warehouse, as_of)
     kept = sales.retain_by_date(read_table(spark, warehouse, "transaction_source"), day, months)
-    return replace_table(kept, warehouse, "transaction_source", reads_target=True)
+    return replace_table(kept, warehouse, "transaction_source")
 
 
 def purge_fact_by_date(
@@ -48,9 +50,9 @@ def purge_fact_by_date(
 
     The filter is on the partition column, so only retained days are read.
     """
-    day = _as_of(spark, warehouse, as_of)
+    day = _begin(spark, warehouse, as_of)
     kept = sales.retain_fact_by_date(read_table(spark, warehouse, "transaction"), day, months)
-    return replace_table(kept, warehouse, "transaction", reads_target=True)
+    return replace_table(kept, warehouse, "transaction")
 
 
 def redeliver(spark: SparkSession, warehouse: str, rows: DataFrame, delivery_date: str, reads_target: bool = False) -> DataFrame:

@@ -23,7 +23,7 @@ from posflow.functions.timecols import to_date_value
 from posflow.operators import identity, masters, sales
 from posflow.operators.joins import multiple_matches
 from posflow.plans.common import run_date, scheduled_refresh_time
-from posflow.sinks.tables import append_refresh_marker, ensure_table, replace_table, write_by_day
+from posflow.sinks.tables import append_refresh_marker, ensure_table, replace_table, restore_interrupted, write_by_day
 from posflow.tables import MEMBER_MASTER, PRODUCT_MASTER, read_table
 from posflow.workspace import fresh_dir, remove_own
 
@@ -43,7 +43,7 @@ def merge_product_master(spark: SparkSession, warehouse: str) -> Written:
     staged = dedupe_staging_in_place(spark, warehouse, "jan_source")
     target = read_table(spark, warehouse, "jan")
     changed = masters.product_change_report(staged, target).where(F.col("action") != "same").count()
-    merged = replace_table(masters.upsert_products(target, staged), warehouse, "jan", reads_target=True)
+    merged = replace_table(masters.upsert_products(target, staged), warehouse, "jan")
     return Written("jan", merged.count(), changed)
 
 
@@ -54,19 +54,15 @@ def merge_member_master(spark: SparkSession, warehouse: str) -> Written:
     source = masters.parse_admission_date(staged)
     target = read_table(spark, warehouse, "member")
     changed = masters.member_change_report(source, target).where(F.col("action") != "same").count()
-    merged = replace_table(masters.upsert_members(target, source), warehouse, "member", reads_target=True)
+    merged = replace_table(masters.upsert_members(target, source), warehouse, "member")
     return Written("member", merged.count(), changed)
 
 
 def dedupe_staging_in_place(spark: SparkSession, warehouse: str, name: str = "jan_source") -> DataFrame:
-    """Replace a master staging table with its own deduplicated rows.
-
-    The rows pass through a scratch copy that is kept until the overwrite
-    succeeds, so stopping midway never loses the staging.
-    """
+    """Replace a master staging table with its own deduplicated rows; stopping midway loses none."""
     staged = read_table(spark, warehouse, name)
     deduped = masters.dedupe_products(staged) if name == "jan_source" else masters.dedupe_members(staged)
-    return replace_table(deduped, warehouse, name, reads_target=True)
+    return replace_table(deduped, warehouse, name)
 
 
 def rebuild_id_links(spark: SparkSession, warehouse: str) -> Written:
@@ -96,8 +92,7 @@ def _write_links(spark: SparkSession, warehouse: str, greatest: DataFrame) -> Wr
 def remap_staging(spark: SparkSession, warehouse: str) -> Written:
     """Remap reissued members over the whole sales staging, in place.
 
-    The remapped rows (with a changed flag) are written once to a scratch
-    copy; the changed-line count and the final overwrite both read that copy.
+    Changed lines are counted before the write, on the member column alone.
     """
     st = read_table(spark, warehouse, "transaction_source")
     links = read_table(spark, warehouse, "old_new_id")
@@ -105,13 +100,8 @@ def remap_staging(spark: SparkSession, warehouse: str) -> Written:
     if ambiguous:
         log.warning("%d sales members match several link rows (copies differing only in dummy)", ambiguous)
     flagged = identity.remap_members(st, links, with_flag=True)
-    scratch = fresh_dir(spark, "remap")
-    flagged.write.mode("overwrite").parquet(scratch)
-    schema = T.StructType(flagged.schema.fields)
-    copy = spark.read.schema(schema).parquet(scratch).select(*flagged.columns)
-    changed = copy.where(F.col("member_changed")).count()
-    out = replace_table(copy.drop("member_changed"), warehouse, "transaction_source")
-    remove_own(spark, scratch)
+    changed = flagged.where("member_changed").count()
+    out = replace_table(flagged.drop("member_changed"), warehouse, "transaction_source")
     return Written("transaction_source", out.count(), changed)
 
 
@@ -160,7 +150,9 @@ def _sales_tail(spark: SparkSession, warehouse: str, as_of: dt.date, now: dt.dat
     return out
 
 
-def _times(spark: SparkSession, warehouse: str, as_of, now) -> tuple[dt.date, dt.datetime]:
+def _begin(spark: SparkSession, warehouse: str, as_of, now) -> tuple[dt.date, dt.datetime]:
+    """The run date and refresh time, once tables that an earlier run left half replaced are back."""
+    restore_interrupted(spark, warehouse)
     day = to_date_value(as_of) if as_of is not None else run_date(read_table(spark, warehouse, "transaction_source"))
     return day, now or scheduled_refresh_time(day)
 
@@ -186,7 +178,7 @@ def refresh_sales_only(
 
     Masters are left alone. Returns ``table_name``, ``rows``, ``changed``.
     """
-    as_of, now = _times(spark, warehouse, as_of, now)
+    as_of, now = _begin(spark, warehouse, as_of, now)
     written = [advance_stored_links(spark, warehouse)] + _sales_tail(spark, warehouse, as_of, now, denormalize)
     return spark.createDataFrame(
         [(w.table_name, w.rows, w.changed) for w in written], "table_name string, rows bigint, changed bigint"
@@ -199,21 +191,17 @@ def nightly_refresh(
     as_of: dt.date | str | None = None,
     now: dt.datetime | None = None,
     denormalize: bool = False,
-    fail_step: str | None = None,
 ) -> DataFrame:
     """The nightly refresh: masters, links, remap, fact, summary, marker (last).
 
     On any error the sales-only fallback runs and every reported row says
-    ``degraded``; the cause is logged. ``fail_step`` injects a failure before
-    the named step (``products``, ``members``, ``links``) for drills.
+    ``degraded``; the cause is logged.
     """
-    as_of, now = _times(spark, warehouse, as_of, now)
+    as_of, now = _begin(spark, warehouse, as_of, now)
     written: list[Written] = []
     try:
-        for step, job in (("products", merge_product_master), ("members", merge_member_master), ("links", rebuild_id_links)):
-            if fail_step == step:
-                raise RuntimeError(f"injected failure before the {step} step")
-            written.append(job(spark, warehouse))
+        for step in (merge_product_master, merge_member_master, rebuild_id_links):
+            written.append(step(spark, warehouse))
         written += _sales_tail(spark, warehouse, as_of, now, denormalize)
         status = "ok"
     except Exception as exc:

@@ -2,11 +2,11 @@
 freshness marker and backup.
 
 Parquet tables have no transactional MERGE, UPDATE or DELETE, so every
-row-level change rewrites a table. A job whose plan reads its own target
-first writes a scratch copy under the shared work area, reads that back and
-only then overwrites the target; the scratch copy is kept until the overwrite
-succeeds, so a failure midway never loses rows. Jobs assume a single writer
-per table.
+row-level change rewrites a table. The new version is written beside the table,
+in the place of the version before last, and changes places with the table once
+it is complete. A failed write therefore leaves the table as it was, a job may
+read the table that it replaces, and the previous version stays at
+``<root>/_previous/<name>.parquet``. Jobs assume a single writer per table.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from posflow.functions.timecols import JST_OFFSET_HOURS
 from posflow.tables import CATALOG, REFRESH_LOG, partition_column, read_table, table_path
-from posflow.workspace import exists, fresh_dir, remove_own
+from posflow.workspace import exists, fresh_dir, move, names_in, remove_own
+
+PREVIOUS = "_previous"
+_ASIDE = ".aside"
 
 
 def clustered(df: DataFrame, partition_by: str) -> DataFrame:
@@ -46,32 +48,53 @@ def replace_table(
     df: DataFrame,
     root: str,
     name: str,
-    reads_target: bool = False,
     partition_by: str | None = None,
     schema: T.StructType | None = None,
     cluster: bool = True,
 ) -> DataFrame:
     """Create or wholly replace table ``name`` with ``df``; return the table as read back.
 
-    With ``reads_target`` the rows go through a scratch copy first, which
-    makes a query over the table itself safe to write back. ``cluster=False``
-    writes each task's rows as they are, for inputs whose tasks already hold
-    only a few partition values.
+    ``df`` may read the table itself. If it can't be written, the table stays as
+    it was. ``cluster=False`` writes each task's rows as they are, for inputs
+    whose tasks already hold only a few partition values.
     """
     spark = df.sparkSession
     part = partition_by if partition_by is not None else partition_column(name)
-    target = table_path(root, name)
-    if reads_target:
-        scratch = fresh_dir(spark, f"rewrite-{name}")
-        df.write.mode("overwrite").parquet(scratch)
-        staged = spark.read.schema(df.schema).parquet(scratch).select(*df.columns)
-        _writer(staged, part, cluster).parquet(target)
-        remove_own(spark, scratch)
-    else:
-        _writer(df, part, cluster).parquet(target)
+    restore_interrupted(spark, root)
+    _writer(df, part, cluster).parquet(table_path(f"{root}/{PREVIOUS}", name))
+    _change_places(spark, root, name)
     return read_table(spark, root, name, schema=schema if schema is not None else _schema_of(name, df))
 
 
+def _change_places(spark: SparkSession, root: str, name: str) -> None:
+    """Make the version just written the table, and the table the previous version."""
+    table, written = table_path(root, name), table_path(f"{root}/{PREVIOUS}", name)
+    if not exists(spark, table):
+        move(spark, written, table)
+        return
+    move(spark, table, written + _ASIDE)
+    try:
+        move(spark, written, table)
+    except Exception:
+        move(spark, written + _ASIDE, table)
+        raise
+    move(spark, written + _ASIDE, written)
+
+
+def restore_interrupted(spark: SparkSession, root: str) -> None:
+    """Bring back tables that a run was replacing when it stopped.
+
+    A table stopped between two renames gets its old version back; if the new one
+    was already in place, the old one becomes the previous version. Jobs call this
+    before they read what they are about to replace.
+    """
+    for found in names_in(spark, f"{root}/{PREVIOUS}"):
+        if found.endswith(_ASIDE):
+            name = found.removesuffix(_ASIDE)
+            table, previous = f"{root}/{name}", f"{root}/{PREVIOUS}/{name}"
+            move(spark, f"{root}/{PREVIOUS}/{found}", previous if exists(spark, table) else table)
+
+
 def _schema_of(name: str, df: DataFrame) -> T.StructType:
     if name in CATALOG:
         return CATALOG[name][0]
@@ -124,11 +147,10 @@ def write_by_day(
     root: str,
     name: str,
     column: str = "purchase_date",
-    reads_target: bool = False,
     cluster: bool = True,
 ) -> DataFrame:
     """Rebuild a table partitioned by a date column; return it as read back."""
-    return replace_table(df, root, name, reads_target=reads_target, partition_by=column, cluster=cluster)
+    return replace_table(df, root, name, partition_by=column, cluster=cluster)
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
@@ -140,6 +162,7 @@ def ensure_table(spark: SparkSession, root: str, name: str, schema: T.StructType
 
     An existing table, rows and all, is left as it is.
     """
+    restore_interrupted(spark, root)
     if table_exists(spark, root, name):
         return True
     spark.createDataFrame([], schema).write.mode("ignore").parquet(table_path(root, name))
@@ -169,13 +192,8 @@ def append_refresh_marker(spark: SparkSession, root: str, now: dt.datetime, name
 
 
 def read_existing(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The table when it exists, else None."""
-    if not table_exists(spark, root, name):
-        return None
-    try:
-        return read_table(spark, root, name)
-    except AnalysisException:
-        return None
+    """The table when it exists, else None; a table that can't be read is an error."""
+    return read_table(spark, root, name) if table_exists(spark, root, name) else None
 
 
 def backup_tables(

@@ -57,6 +57,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``target`` must not exist yet."""
+    fs, jpath = _fs_path(spark, source)
+    if exists(spark, target) or not fs.rename(jpath, _fs_path(spark, target)[1]):
+        raise OSError(f"can't move {source} to {target}")
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    fs, jpath = _fs_path(spark, path)
+    return [x.getPath().getName() for x in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this run created under the work area."""
     if f"/{_WORK_SUBDIR}/" not in path:

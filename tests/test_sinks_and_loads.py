@@ -11,9 +11,11 @@ import gzip
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from posflow.feeds import FEEDS
+from posflow.operators.sales import build_sales, retain_by_date, retain_by_instant
 from posflow.plans import loads, refresh
 from posflow.sinks import tables as sinks
 from posflow.sources.csv_feeds import read_feed
@@ -152,7 +154,47 @@ def test_rewrite_from_itself_is_safe_and_idempotent(spark):
     assert once == twice == [("A", "p", None, None, None, None, None, "0")]
 
 
-def test_nightly_failure_falls_back_to_sales_only(spark):
+def test_a_failed_write_keeps_the_table(spark):
+    warehouse = fresh_dir(spark, "wh-test")
+    rows = [("20200815", "120000", "0001", "1", "J", D(5), D(1), D(0), "01", "1", "0", "20200815")]
+    staging = sinks.replace_table(spark.createDataFrame(rows, SALES_STAGING), warehouse, "transaction_source")
+    refresh.rebuild_fact(spark, warehouse)
+    broken = F.when(F.col("member") == "1", F.raise_error(F.lit("broken"))).otherwise(F.col("member"))
+    with pytest.raises(Exception, match="broken"):
+        sinks.replace_table(staging.withColumn("member", broken.cast("string")), warehouse, "transaction_source")
+    assert read_table(spark, warehouse, "transaction_source").count() == 1
+    midnight = spark.createDataFrame([(*rows[0][:1], "240000", *rows[0][2:])], SALES_STAGING)
+    for cluster in (True, False):
+        with pytest.raises(Exception):
+            sinks.write_by_day(build_sales(midnight), warehouse, "transaction", cluster=cluster)
+        assert read_table(spark, warehouse, "transaction").count() == 1
+
+
+def test_an_interrupted_replacement_is_restored(spark):
+    warehouse = fresh_dir(spark, "wh-test")
+    version = lambda text: spark.createDataFrame([(text, "M", "0")], "brand_code string, brand_name string, dummy string")
+    sinks.replace_table(version("old"), warehouse, "brand")
+    sinks.replace_table(version("new"), warehouse, "brand")
+    live, previous = f"{warehouse}/brand.parquet", f"{warehouse}/_previous/brand.parquet"
+    assert spark.read.parquet(previous).first()["brand_code"] == "old"
+    os.rename(live, f"{previous}.aside")
+    sinks.restore_interrupted(spark, warehouse)
+    assert read_table(spark, warehouse, "brand").first()["brand_code"] == "new"
+    os.rename(previous, f"{previous}.aside")
+    sinks.restore_interrupted(spark, warehouse)
+    assert spark.read.parquet(previous).first()["brand_code"] == "old"
+
+
+def test_retention_fails_on_dates_it_cannot_read(spark):
+    for day in (" 20200401", "2019-04-01", "20190230"):
+        row = (day, "120000", "0001", "1", "J", D(5), D(1), D(0), "01", "1", "0", "20200815")
+        lines = spark.createDataFrame([row], SALES_STAGING)
+        for kept in (retain_by_instant(lines, "2025-04-01"), retain_by_date(lines, "2025-04-01")):
+            with pytest.raises(Exception):
+                kept.collect()
+
+
+def test_nightly_failure_falls_back_to_sales_only(spark, monkeypatch):
     warehouse = fresh_dir(spark, "wh-test")
     staging = spark.createDataFrame(
         [("20200815", "120000", "0001", "1", "J", D(5), D(1), D(0), "01", "1", "0", "20200815")], SALES_STAGING
@@ -160,7 +202,12 @@ def test_nightly_failure_falls_back_to_sales_only(spark):
     sinks.replace_table(staging, warehouse, "transaction_source")
     links = spark.createDataFrame([("1", "2", "0"), ("2", "3", "0")], "old_id string, new_id string, dummy string")
     sinks.replace_table(links, warehouse, "old_new_id")
-    rep = refresh.nightly_refresh(spark, warehouse, as_of="2020-08-15", fail_step="products").collect()
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(refresh, "merge_product_master", fail)
+    rep = refresh.nightly_refresh(spark, warehouse, as_of="2020-08-15").collect()
     assert {r["status"] for r in rep} == {"degraded"}
     assert [r["table_name"] for r in rep] == ["old_new_id", "transaction_source", "transaction", "transaction_summary", "update"]
     assert read_table(spark, warehouse, "transaction_source").first()["member"] == "3"
