@@ -168,6 +168,19 @@ def test_licence_notices(spark, empty):
     assert license_scan.find_notices(empty).count() == 0
 
 
+def test_licence_texts_and_headers_are_found(spark):
+    texts = [(key, text) for key, text in license_scan.known_templates() if len(text) > 600]
+    rows = [(f"{key} text", f"one two\n{text}\nthree four") for key, text in texts]
+    # A made-up owner, and a header broken over lines.
+    rows.append(("MIT line", "Copyright (c) 2020 Jane Doe. Released under the MIT License."))
+    rows.append(("MIT short", "Licensed under the MIT License."))
+    header = dict(license_scan.HEADERS)["GPL-3.0"]
+    rows.append(("GPL-3.0 header", "# " + header.replace(" and/or", "\n# and/or").replace(" as published", "\n# as published")))
+    found = license_scan.find_notices(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(texts) == 15
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((key, key.split()[0]) for key, _ in rows)
+
+
 def test_rearranged_benchmark_items_are_found(spark, docs, empty):
     first, second, other = prose(12), prose(14), prose(30)
     benchmark = spark.createDataFrame([(7, f"{first}. {second}."), (8, other), (9, None), (10, "too short")], "item_id long, text string")
