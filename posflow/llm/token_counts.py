@@ -9,25 +9,45 @@ documents the pieces at the block edges belong to.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from posflow.llm.texts import column
 
 
-def read_token_files(spark: SparkSession, path: str, block_bytes: int = 1 << 22) -> DataFrame:
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark gives it, and the path in it."""
+    if path.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
+def read_token_files(spark: SparkSession, path: str, block_bytes: int = 1 << 22, task_bytes: int = 1 << 26) -> DataFrame:
     """``file``, ``block`` (0, 1, ...) and ``content`` of the token files under ``path``.
 
-    block_bytes: a multiple of the width of an id. Each file must fit one row (2 GB).
+    Files of any size are read in byte ranges, about ``task_bytes`` by each task, from a
+    file system that all executors share. block_bytes: a multiple of the width of an id.
     """
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    cuts = F.expr(f"sequence(0L, (length - 1) div {block_bytes}L)")
-    return files.select(F.col("path").alias("file"), "content", F.explode(cuts).alias("block")).select(
-        "file", "block", F.expr(f"substring(content, cast(block * {block_bytes} + 1 as int), {block_bytes})").alias("content")
-    )
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length").where("length > 0")
+    total = files.agg(F.sum("length")).first()[0] or 0
+    cuts = F.explode(F.expr(f"sequence(0L, (length - 1) div {block_bytes}L)")).alias("block")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                store, place = open_store(row["file"])
+                with store.open_input_file(place) as file:
+                    content = file.read_at(min(block_bytes, row["length"] - row["block"] * block_bytes), row["block"] * block_bytes)
+                yield pa.RecordBatch.from_pydict({"file": [row["file"]], "block": [row["block"]], "content": [content]})
+
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // task_bytes))
+    ranges = files.select("file", "length", cuts).repartition(tasks)
+    return ranges.mapInArrow(read, "file string, block long, content binary")
 
 
 def count_document_tokens(blocks: DataFrame, separator: int, id_type: str = "<u2") -> DataFrame:

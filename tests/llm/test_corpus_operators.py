@@ -160,6 +160,20 @@ def test_document_tokens_over_blocks(spark):
     assert found == {("a", 0, 2), ("a", 1, 0), ("a", 2, 1), ("a", 3, 5), ("a", 4, 2), ("c", 0, 0)}
 
 
+def test_token_files_are_read_in_ranges(spark, tmp_path):
+    ids = np.array([5, 6, 9, 9, 7, 9, 8, 8, 8, 8, 8, 9, 1, 2], dtype="<u2")
+    ids.tofile(tmp_path / "a b.bin")
+    with open(tmp_path / "large.bin", "wb") as file:  # over 2 GB, nearly all of it a hole that reads as id 0
+        file.seek((1 << 31) + 10)
+        file.write(b"\x09\x00")
+    (tmp_path / "empty.bin").touch()
+    small = token_counts.read_token_files(spark, str(tmp_path / "a b.bin"), block_bytes=6)
+    assert [r.n_tokens for r in token_counts.count_document_tokens(small, 9).orderBy("document").collect()] == [2, 0, 1, 5, 2]
+    found = token_counts.count_document_tokens(token_counts.read_token_files(spark, str(tmp_path)), 9)
+    assert [r.n_tokens for r in found.where("file like '%large.bin'").collect()] == [(1 << 30) + 5]
+    assert found.count() == 6
+
+
 def test_licence_notices(spark, empty):
     text = "x\nreleased under THE mit license\nLicensed under the Apache License, Version 2.0!\nthe license of it"
     rows = spark.createDataFrame([(1, text), (1, text), (2, None), (3, "")], "doc_id long, text string")
