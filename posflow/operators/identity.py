@@ -116,7 +116,7 @@ def retired_ids_in_master(members: DataFrame, links: DataFrame) -> DataFrame:
     return m.join(nxt, m["member_code"] == nxt["old_id"], "inner").select("member_code", "new_id")
 
 
-def id_link_closure(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def id_link_closure(links: DataFrame) -> DataFrame:
     """Resolve each old ID to where repeated one-hop advances converge.
 
     Pointer doubling over the functional graph: after round k every node
@@ -143,7 +143,7 @@ def id_link_closure(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = cut_lineage(state)
     open_prev = state.where(~F.col("pt")).count()
     k = 0
-    while open_prev > 0 and k < max_rounds:
+    while open_prev > 0:
         k += 1
         other = state.select(
             F.col("x").alias("x2"), F.col("ptr").alias("ptr2"), F.col("mx").alias("mx2"), F.col("pt").alias("pt2")
