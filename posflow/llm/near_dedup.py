@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posflow.llm.texts import LOWER, Block, blocks, column, hash_ranges, mix, row_of, split_words, window_hashes
+from posflow.llm.shingles import connected, shingle_sets, similar
+from posflow.llm.texts import blocks, column, mix
 from posflow.workspace import checkpoint_root
 
 SHINGLE = 5
@@ -27,27 +28,6 @@ SKETCH_BITS = 512
 _FACTORS = np.random.default_rng(17).integers(1, 2**64, size=SAMPLES, dtype=np.uint64) | np.uint64(1)
 
 
-def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each row, ascending, and where each row starts in them."""
-    block = block._replace(data=LOWER[block.data])
-    words = split_words(block)
-    hashes = hash_ranges(block.data, words.start, words.end)
-    found, of = window_hashes(hashes, SHINGLE), row_of(words.rows)
-    inner = of[: len(found)] == of[SHINGLE - 1 : SHINGLE - 1 + len(found)]
-    found, of = found[inner], of[: len(found)][inner]
-    short = np.flatnonzero((np.diff(words.rows) > 0) & (np.diff(words.rows) < SHINGLE))
-    whole = [window_hashes(hashes[words.rows[r] : words.rows[r + 1]], words.rows[r + 1] - words.rows[r])[0] for r in short]
-    at = np.searchsorted(of, short)
-    found = np.insert(found, at, np.array(whole, dtype=np.uint64))
-    of = np.insert(of, at, short)
-    bounds = np.searchsorted(of, np.arange(block.rows + 1))
-    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
-        found[low:high].sort()
-    new = np.ones(len(found), dtype=bool)
-    new[1:] = (found[1:] != found[:-1]) | (of[1:] != of[:-1])
-    return found[new], np.searchsorted(of[new], np.arange(block.rows + 1))
-
-
 def _signatures(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Band hashes and odd sketches of the rows; their sets must not be empty."""
     samples = np.stack([np.minimum.reduceat(sets * factor, bounds[:-1]) for factor in _FACTORS], axis=1)
@@ -74,7 +54,7 @@ def _binary(rows: np.ndarray) -> pa.Array:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(column(batch, "text")):
-            sets, bounds = shingle_sets(block)
+            sets, bounds = shingle_sets(block, SHINGLE)
             full = np.flatnonzero(np.diff(bounds))
             if not len(full):
                 continue
@@ -96,22 +76,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(column(batch, "text")):
-            sets, bounds = shingle_sets(block)
+            sets, bounds = shingle_sets(block, SHINGLE)
             content = [sets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             keys = batch.column(0).slice(block.first, block.rows)
             yield pa.RecordBatch.from_arrays([keys, pa.array(content, pa.binary())], names=["doc", "shingles"])
 
 
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sets of distinct hashes are linked."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    both = np.concatenate([a, b])
-    both.sort(kind="stable")
-    shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= percent * (len(both) - shared)
-
-
 def _bucket_links(most: int, similarity: float):
     """Links between texts of a bucket that are still in different groups.
 
@@ -134,7 +104,7 @@ def _bucket_links(most: int, similarity: float):
             near = np.flatnonzero((differ <= most) & (groups != groups[row]))
             near = near[(bands[near] == bands[row]).argmax(axis=1) == own]
             for other in near[np.argsort(differ[near], kind="stable")].tolist():
-                if groups[other] != groups[row] and _similar(sets[row], sets[other], percent):
+                if groups[other] != groups[row] and similar(sets[row], sets[other], percent):
                     links.append((docs[row], docs[other]))
                     groups[groups == groups[row]] = groups[other]
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
@@ -150,26 +120,12 @@ def _confirm(similarity: float):
         for batch in batches:
             linked = np.zeros(batch.num_rows, dtype=bool)
             for k, pair in enumerate(zip(column(batch, "left"), column(batch, "right"), strict=True)):
-                linked[k] = _similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent)
+                linked[k] = similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     return run
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``doc`` and ``component`` (the least id it can reach) of all ids in the links ``a``, ``b``."""
-    links = links.union(links.select("b", "a")).distinct().checkpoint()
-    labels = links.groupBy(F.col("a").alias("doc")).agg(F.least("doc", F.min("b")).alias("component")).checkpoint()
-    while True:
-        of = lambda name: labels.select(F.col("doc").alias(name), F.col("component").alias(f"{name}_component"))
-        near = links.join(of("b"), "b").groupBy(F.col("a").alias("doc")).agg(F.min("b_component").alias("near"))
-        least = labels.join(near, "doc").select("doc", F.col("component").alias("old"), F.least("component", "near").alias("next"))
-        jumped = least.join(of("next"), "next").select("doc", "old", F.col("next_component").alias("component")).checkpoint()
-        labels = jumped.select("doc", "component")
-        if jumped.where("old != component").isEmpty():
-            return labels
-
-
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """``id_column``, ``n_shingles``, ``component_id`` (the least id of its group) and ``kept`` of each whole text.
 
