@@ -14,17 +14,14 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-import json
 import os
 import re
 import struct
 import tempfile
-from array import array
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain, groupby, islice
-from operator import itemgetter
-from typing import BinaryIO
+from itertools import chain, groupby, islice
+from operator import add, itemgetter
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,90 +30,131 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from posflow.llm.byte_pairs import Vocabulary, read_vocabulary
 from posflow.llm.texts import blocks, column
 from posflow.workspace import checkpoint_root
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
 PARTS = 256
-REMEMBERED = 400_000  # token pairs of text sections that a task keeps between blocks
+LONG = 5_000
 IN_MEMORY = 1 << 20  # pairs that a merging task sorts in memory before it writes them as a run
 RUN_ROWS = 1 << 16
 
 # A blank between two characters that are no white space begins a token on both sides.
 SECTIONS = re.compile(r"(?<=\S)(?= \S)")
+# How byte-level vocabularies cut a text into words before merging.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class Aligned:
-    """The groups and links of text sections; each is worked out once and then known by its number."""
+class Sections(NamedTuple):
+    """Aligned text sections: what each has of tokens, groups and links, its groups in writing, and its linked pairs."""
+
+    sizes: np.ndarray
+    written: list[str | None]  # None if a side loses or changes bytes
+    until: np.ndarray  # where the pairs of each section end
+    pairs: np.ndarray
+    times: np.ndarray
+
+
+class Aligner:
+    """Encodes sections with both tokenizers and finds where their tokens end together."""
 
     def __init__(self, byte_bpe: str, pieces: bytes) -> None:
-        self.a = Tokenizer.from_str(byte_bpe)
-        self.a.encode_special_tokens = True  # their strings are plain text here
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a_bytes = Vocabulary(byte_bpe).bytes
+        vocabulary = Vocabulary(byte_bpe)
+        own = {token: k for token, k in vocabulary.ids.items() if token.decode("latin-1") not in vocabulary.special}
+        self.a = Encoding("a", pat_str=WORDS, mergeable_ranks=own, special_tokens={})
+        self.a_alone = Tokenizer.from_str(byte_bpe)
+        self.a_alone.encode_special_tokens = True  # their strings are plain text here
+        self.a_alone.no_truncation()
+        self.a_alone.no_padding()
+        self.a_bytes = [vocabulary.bytes.get(k, b"") for k in range(max(vocabulary.bytes) + 1)]
         self.b = SentencePieceProcessor(model_proto=pieces)
         self.b_bytes = [self._piece(k) for k in range(self.b.get_piece_size())]
-        # Sections can only be encoded one by one if no piece goes on over a blank.
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        # Sections can only be encoded by themselves if no piece goes on over a blank.
         self.apart = not any(re.search(rb"[^ ] ", x) for x in self.b_bytes)
-        self.forget()
 
     def _piece(self, k: int) -> bytes:
         piece = self.b.id_to_piece(k)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
 
-    def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.texts: list[str | None] = []  # the groups in writing; None if a side loses or changes bytes
-        self.sizes = array("q")  # per section: A tokens, B tokens, groups, links
-        self.until = array("q", [0])  # where the pairs of each section end
-        self.pairs, self.times = array("q"), array("q")
-
-    def sections(self, text: str) -> list[int]:
-        """The numbers of the sections of a text, to which a blank is prefixed."""
-        found = SECTIONS.split(" " + text) if self.apart else [" " + text]
-        try:
-            return [self.numbers[x] for x in found]
-        except KeyError:
-            for section in found:
-                if section not in self.numbers:
-                    self.numbers[section] = self._learn(section)
-            return [self.numbers[x] for x in found]
-
-    def _learn(self, section: str) -> int:
-        a, b = self.a.encode(section, add_special_tokens=False).ids, self.b.encode(section[1:], num_threads=1)
-        a_bytes, b_bytes = [self.a_bytes[x] for x in a], [self.b_bytes[x] for x in b]
-        data = section.encode()
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
-            self.texts.append(None)
-            self.sizes.extend([0] * 4)
+    def sections(self, text: str) -> list[str]:
+        """The sections of a text, to which a blank is prefixed."""
+        return SECTIONS.split(" " + text) if self.apart else [" " + text]
+
+    def _encode(self, sections: list[str], alone: bool) -> Iterator[tuple[list[int], list[int], list[int] | None]]:
+        """The tokens of sections as one text, and the bytes of each; halves them until those that don't fit are found."""
+        text = "".join(sections)
+        a = self.a_alone.encode(text, add_special_tokens=False).ids if alone else self.a.encode_ordinary(text)
+        b = self.b.encode(text[1:], num_threads=1)
+        data = text.encode()
+        if all(b"".join(map(known.__getitem__, x)) == data for known, x in ((self.a_bytes, a), (self.b_bytes, b))):
+            yield a, b, [len(x.encode()) for x in sections]
+        elif len(sections) == 1:
+            yield [], [], None
         else:
-            groups = list(_groups(a, b, list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))))
-            links: Counter[int] = Counter()
-            for left, right in groups:
-                right = Counter(right).items()
-                for x, n in Counter(left).items():
-                    for y, m in right:
-                        links[x << 32 | y] += n * m
-            self.texts.append(";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups))
-            self.sizes.extend([len(a), len(b), len(groups), sum(links.values())])
-            self.pairs.extend(links.keys())
-            self.times.extend(links.values())
-        self.until.append(len(self.pairs))
-        return len(self.texts) - 1
-
-
-def _groups(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """The tokens of both sides between one shared end and the next."""
-    other = {end: k + 1 for k, end in enumerate(b_ends)}
-    from_a = from_b = 0
-    for k, end in enumerate(a_ends, 1):
-        if end in other:
-            yield a[from_a:k], b[from_b : other[end]]
-            from_a, from_b = k, other[end]
+            half = len(sections) // 2
+            yield from self._encode(sections[:half], alone)
+            yield from self._encode(sections[half:], alone)
+
+    def align(self, sections: list[str]) -> Sections:
+        # Very long ones, and those before which or after which white space could join, are encoded by themselves.
+        alone = [not self.apart or len(x) > LONG or x[-1].isspace() for x in sections]
+        order = [k for k, x in enumerate(alone) if not x] + [k for k, x in enumerate(alone) if x]
+        together = len(sections) - sum(alone)
+        parts = list(self._encode([sections[k] for k in order[:together]], False)) if together else []
+        parts += chain.from_iterable(self._encode([sections[k]], True) for k in order[together:])
+        a, b = (np.fromiter(chain.from_iterable(x[side] for x in parts), np.int64) for side in (0, 1))
+        lengths = np.array(list(chain.from_iterable([0] if x[2] is None else x[2] for x in parts)), np.int64)
+
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        n_a, n_b = np.bincount(a_group, minlength=len(shared)), np.bincount(b_group, minlength=len(shared))
+        section = np.array(order, np.int64)[np.searchsorted(np.cumsum(lengths), shared)]
+        sizes = np.zeros((len(sections), 4), np.int64)
+        np.add.at(sizes, section, np.stack([n_a, n_b, np.ones_like(n_a), n_a * n_b], axis=1))
+
+        pairs, times, of = _links(a, b, n_a, n_b)
+        of = section[of]
+        by_section = np.argsort(of, kind="stable")
+        until = np.append(0, np.cumsum(np.bincount(of, minlength=len(sections))))
+        return Sections(sizes, self._written(a, b, a_group, b_group, section, sizes), until, pairs[by_section], times[by_section])
+
+    def _written(self, a, b, a_group, b_group, section, sizes) -> list[str | None]:
+        """Groups such as ``12,7|5;3|9,4`` for each section."""
+        place = np.concatenate([2 * a_group, 2 * b_group + 1])
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        last = np.diff(place, append=-1) != 0
+        signs = np.array([",", "|", ";"])[np.where(last, 1 + place % 2, 0)].tolist()
+        tokens = list(map(add, map(str, np.concatenate([a, b])[order].tolist()), signs))
+        written: list[str | None] = [None] * len(sizes)
+        of = section[place // 2]
+        cuts = np.flatnonzero(np.diff(of, prepend=-1, append=-1)).tolist()
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            written[of[low]] = "".join(tokens[low:high])[:-1]
+        return written
+
+
+def _links(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Linked pairs, how often, and their group; ``n_a`` and ``n_b`` are the tokens of each group."""
+    a_from, b_from = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
+    links = np.where(n_a * n_b > LONG, 0, n_a * n_b)
+    of = np.repeat(np.arange(len(links)), links)
+    k = np.arange(len(of)) - np.repeat(np.cumsum(links) - links, links)
+    pairs = [a[a_from[of] + k // n_b[of]] << 32 | b[b_from[of] + k % n_b[of]]]
+    times, groups = [np.ones(len(of), np.int64)], [of]
+    for group in np.flatnonzero(n_a * n_b > LONG).tolist():  # few different tokens, repeated very often
+        left, n_left = np.unique(a[a_from[group] :][: n_a[group]], return_counts=True)
+        right, n_right = np.unique(b[b_from[group] :][: n_b[group]], return_counts=True)
+        pairs.append((left[:, None] << 32 | right).ravel())
+        times.append((n_left[:, None] * n_right).ravel())
+        groups.append(np.full(len(pairs[-1]), group))
+    return np.concatenate(pairs), np.concatenate(times), np.concatenate(groups)
 
 
 def _pack(*columns: np.ndarray) -> bytes:
@@ -144,29 +182,30 @@ def _summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return pairs[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def _block_row(known: Aligned, texts: list[str | None]) -> dict[str, object]:
+def _block_row(aligner: Aligner, texts: list[str | None]) -> dict[str, object]:
     """The documents' own figures, their pairs, and the block's pairs as one run for each part."""
-    sections = [known.sections(text) if text else [] for text in texts]
-    written = [[known.texts[k] for k in own] for own in sections]
-    sections = [[] if None in own else numbers for own, numbers in zip(written, sections, strict=True)]
+    numbers: dict[str, int] = {}
+    sections = [[numbers.setdefault(x, len(numbers)) for x in aligner.sections(text)] if text else [] for text in texts]
+    known = aligner.align(list(numbers))
+    written = [[known.written[k] for k in own] for own in sections]
+    sections = [[] if None in own else held for own, held in zip(written, sections, strict=True)]
     digests = [
-        hashlib.sha256(";".join(own).encode()).hexdigest() if numbers else ""
-        for own, numbers in zip(written, sections, strict=True)
+        hashlib.sha256(";".join(own).encode()).hexdigest() if held else ""
+        for own, held in zip(written, sections, strict=True)
     ]
     of = np.repeat(np.arange(len(texts)), list(map(len, sections)))
     numbers = np.fromiter(chain.from_iterable(sections), np.int64, len(of))
     sizes = np.zeros((len(texts), 4), np.int64)
-    np.add.at(sizes, of, np.array(known.sizes, np.int64).reshape(-1, 4)[numbers])
+    np.add.at(sizes, of, known.sizes[numbers])
 
     # All pairs of all sections, then each pair once a document.
-    until = np.array(known.until, np.int64)
-    widths = np.diff(until)[numbers]
-    at = np.arange(widths.sum()) + np.repeat(until[numbers] - np.cumsum(widths) + widths, widths)
-    pairs, inverse = np.unique(np.array(known.pairs, np.int64)[at], return_inverse=True)
+    widths = np.diff(known.until)[numbers]
+    at = np.arange(widths.sum()) + np.repeat(known.until[numbers] - np.cumsum(widths) + widths, widths)
+    pairs, inverse = np.unique(known.pairs, return_inverse=True)
     order = np.argsort((pairs >> 32) % PARTS, kind="stable")
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    entries, times = _summed(np.repeat(of, widths) << 32 | place[inverse], np.array(known.times, np.int64)[at])
+    entries, times = _summed(np.repeat(of, widths) << 32 | place[inverse[at]], known.times[at])
     per_document = np.bincount(entries >> 32, minlength=len(texts))
     entries &= 0xFFFFFFFF
     documents = np.bincount(entries, minlength=len(pairs))
@@ -271,14 +310,12 @@ def align_tokens(
     figures = ["n_a", "n_b", "n_groups", "n_links"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Aligned(*models.value)
+        aligner = Aligner(*models.value)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = column(batch, "text")
             for part in blocks(texts, BLOCK_BYTES):
-                if len(known.pairs) > REMEMBERED:
-                    known.forget()
-                row = _block_row(known, texts.slice(part.first, part.rows).to_pylist())
+                row = _block_row(aligner, texts.slice(part.first, part.rows).to_pylist())
                 columns = [batch.column(0).slice(part.first, part.rows), *map(pa.array, row["sizes"].T), pa.array(row["digests"])]
                 own = pa.StructArray.from_arrays([pa.concat_arrays([x]) for x in columns], ["key", *figures, "groups_sha256"])
                 runs = pa.array([row["runs"]], pa.list_(pa.struct([("part", pa.int64()), ("run", pa.binary())])))
