@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from posflow.llm.shingles import connected, shingle_sets, similar
 from posflow.llm.texts import blocks, column, mix, row_of
-from posflow.workspace import checkpoint_root
+from posflow.workspace import checkpoint_root, fresh_dir
 
 SHINGLE = 4
 SKETCH_BITS = 512
@@ -127,15 +127,19 @@ def _binary(rows: list[np.ndarray] | np.ndarray) -> pa.Array:
     return pa.array([x.tobytes() for x in rows], pa.binary())
 
 
-def _shared_signatures(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``doc`` and ``pivot``, the bucket's least id, for the signatures that several sets have.
+def _shared_signatures(signed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``bucket``, ``doc``, ``pivot`` (the bucket's least id) and ``times``, for the signatures that several sets have.
 
-    A set is in a bucket once and has many signatures, so no bucket holds more than a small share of the rows.
+    Signatures that the same texts share, ``times`` many, make one bucket. A text has many
+    signatures and each once, so no signature holds more than a small share of the rows.
+    Of texts with equal sets only the first, which is in ``nodes``, stays.
     """
-    rows = nodes.select("doc", F.explode("signatures").alias("bucket"))
-    bucket = Window.partitionBy("bucket")
-    counted = rows.select("bucket", "doc", F.min("doc").over(bucket).alias("pivot"), F.max("doc").over(bucket).alias("last"))
-    return counted.where("pivot < last").drop("last")
+    rows = signed.select("doc", F.explode("signatures").alias("signature"))
+    same = Window.partitionBy("signature")
+    members = F.bit_xor(F.xxhash64("doc")).over(same), F.count("*").over(same)
+    counted = rows.select("doc", F.min("doc").over(same).alias("pivot"), F.max("doc").over(same).alias("last"), F.xxhash64(*members).alias("bucket"))
+    merged = counted.where("pivot < last").groupBy("bucket", "doc", "pivot").agg(F.count("*").alias("times"))
+    return merged.join(nodes, "doc", "left_semi")
 
 
 def _candidates(shared: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, nearest: bool) -> DataFrame:
@@ -199,6 +203,13 @@ def _near_pairs(rows: pa.Table, percent: int, nearest: bool) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(doc[partner[found]])], names=["a", "b"])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written and read back, so that Spark knows their size and broadcasts them if they are few."""
+    path = fresh_dir(rows.sparkSession, "similar")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar."""
 
@@ -209,6 +220,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     left, right = (sets.select(F.col("doc").alias(x), F.col("elements").alias(y)) for x, y in (("a", "left"), ("b", "right")))
+    left = left.join(pairs.select("a").distinct(), "a", "left_semi")
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(run, "a long, b long").checkpoint()
 
 
@@ -238,15 +250,15 @@ def join_similar(
         found, rows = _signatures(sets, bounds, percent, elements)
         found = found[np.argsort(rows, kind="stable")].view(np.int64)
         offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=len(bounds) - 1))).astype(np.int32)
-        return [*_content(sets, bounds), pa.ListArray.from_arrays(pa.array(offsets), pa.array(found))]
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(found))]
 
-    signed = _each_set(texts, "doc long, n long, total long, other long, signatures array<long>", sign)
-    same = Window.partitionBy("n", "total", "other").orderBy("doc")
-    nodes = signed.where("doc is not null and n > 0").withColumn("place", F.row_number().over(same)).where("place = 1")
-    shared = _shared_signatures(nodes).checkpoint()
+    firsts = contents.where("doc is not null and n > 0").groupBy("n", "total", "other").agg(F.min("doc").alias("node"))
+    signed = _each_set(texts.where("doc is not null"), "doc long, signatures array<long>", sign)
+    shared = _shared_signatures(signed, firsts.select(F.col("node").alias("doc"))).checkpoint()
 
     # Only sets that share a signature are looked at again.
-    wanted = shared.select("doc").distinct()
+    others = shared.where("doc != pivot")
+    wanted = _stored(others.select(F.explode(F.array("doc", "pivot")).alias("doc")).distinct())
     describe = lambda sets, bounds: [
         pa.array(np.diff(bounds)),
         _binary(_parity_bitmaps(sets, bounds)),
@@ -258,15 +270,15 @@ def join_similar(
 
     # First each set with the pivot that it shares most signatures with, then the nearest set
     # of another group in each bucket, then whatever is still in different groups.
-    stars = shared.where("doc != pivot").groupBy("doc", "pivot").count().groupBy("doc")
-    stars = stars.agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("doc").alias("a"), "b")
-    links = _confirmed(stars, sets, percent)
-    for nearest in (True, False):
-        found = _candidates(shared, connected(links), sketches, percent, nearest)
-        links = links.union(_confirmed(found, sets, percent))
+    stars = others.groupBy("doc", "pivot").agg(F.sum("times").alias("times"))
+    stars = stars.groupBy("doc").agg(F.max_by("pivot", F.struct("times", "pivot")).alias("b")).select(F.col("doc").alias("a"), "b")
+    links = _confirmed(_stored(stars), sets, percent)
+    near = _stored(_candidates(shared, connected(links), sketches, percent, nearest=True))
+    links = links.union(_confirmed(near, sets, percent))
+    rest = _candidates(shared, connected(links), sketches, percent, nearest=False).join(near, ["a", "b"], "left_anti")
+    links = links.union(_confirmed(_stored(rest), sets, percent))
     components = connected(links).select(F.col("doc").alias("node"), "component")
 
-    firsts = contents.where("doc is not null and n > 0").groupBy("n", "total", "other").agg(F.min("doc").alias("node"))
     rows = contents.join(firsts, ["n", "total", "other"], "left").join(components, "node", "left")
     component = F.when(F.col("doc").isNotNull(), F.coalesce("component", "node", "doc"))
     return rows.select(F.col("doc").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"))
