@@ -80,7 +80,7 @@ def test_token_ids_and_texts(docs, texts, empty):
     assert byte_pairs.encode(empty, vocabulary).count() == 0
 
 
-def test_repeated_bytes(docs, texts, empty):
+def without_repeated_bytes(texts: dict[int, str | None]) -> dict[int, tuple]:
     seen, expected = set(), {}
     for key, text in texts.items():
         data = (text or "").encode()
@@ -91,12 +91,34 @@ def test_repeated_bytes(docs, texts, empty):
             seen.add(data[k : k + 100])
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         expected[key] = (len(data), int(gone.sum()), int((np.diff([0, *gone.astype(int)]) == 1).sum()), kept)
+    return expected
+
+
+def kept_bytes(docs) -> dict[int, tuple]:
     found = suffix_dedup.remove_repeated_bytes(docs)
     rows = found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
-    assert {r[0]: (*r[1:4], bytes(r[4])) for r in rows} == expected
+    return {r[0]: (*r[1:4], bytes(r[4])) for r in rows}
+
+
+def test_repeated_bytes(docs, texts, empty):
+    assert kept_bytes(docs) == without_repeated_bytes(texts)
     assert suffix_dedup.remove_repeated_bytes(empty).count() == 0
 
 
+def test_neighbouring_documents_do_not_hide_repeats(spark):
+    # Copies end in words with which the next document begins, and come in many orders.
+    words = prose(12).split()
+    copied = [" ".join(RANDOM.choice(words, 40)) for _ in range(12)]
+    texts = {}
+    for k in range(150):
+        text = copied[RANDOM.integers(12)] if k % 3 == 0 else " ".join(RANDOM.choice(words, 30))
+        texts[k] = text[int(RANDOM.integers(0, 30)) :] if k % 5 == 0 else text
+    expected = without_repeated_bytes(texts)
+    for order in (sorted(texts), RANDOM.permutation(150).tolist()):
+        rows = spark.createDataFrame([(k, texts[k]) for k in order], "doc_id long, text string").coalesce(1)
+        assert kept_bytes(rows) == expected
+
+
 def test_whole_characters_stay_readable(docs):
     found = suffix_dedup.remove_repeated_bytes(docs, whole_characters=True, others=("score",))
     assert all(bytes(r.kept).decode() is not None and r.others.score == "clash" for r in found.collect())
