@@ -11,6 +11,7 @@ different groups after that are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +41,20 @@ def _signatures(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return bands, np.packbits(bits, axis=1)
 
 
-def _most_different(similarity: float) -> int:
-    """The differing sketch bits up to which two sets may reach the similarity, four standard errors below it."""
-    least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / SAMPLES)
-    return int(np.ceil(SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - least) / SKETCH_BITS))))
+def _most_different(similarity: float, risk: float = 1e-6) -> int:
+    """The differing sketch bits that two sets of this similarity exceed with a chance of ``risk`` at most.
+
+    Counts both how many samples may differ and how many of their bits may cancel out.
+    """
+    bits = np.arange(SKETCH_BITS + 1)
+    chance = np.zeros(SKETCH_BITS + 1)
+    odd = (bits == 0).astype(float)  # the chance of each number of odd bits
+    for differing in range(SAMPLES + 1):
+        chance += comb(SAMPLES, differing) * (1 - similarity) ** differing * similarity ** (SAMPLES - differing) * odd
+        for _ in range(2):  # each differing sample flips a bit on both sides
+            more, fewer = odd * (SKETCH_BITS - bits) / SKETCH_BITS, odd * bits / SKETCH_BITS
+            odd = np.append(0, more[:-1]) + np.append(fewer[1:], 0)
+    return int(np.flatnonzero(np.cumsum(chance[::-1])[::-1] > risk)[-1])
 
 
 def _binary(rows: np.ndarray) -> pa.Array:

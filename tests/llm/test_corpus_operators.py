@@ -69,6 +69,15 @@ def test_near_duplicates(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_sketches_keep_pairs_at_the_limit():
+    from posflow.llm.near_dedup import SAMPLES, SKETCH_BITS, _most_different
+
+    # Sets at exactly 0.75: each sample differs with a chance of a quarter, and two differing ones are two random bits.
+    differing = RANDOM.binomial(SAMPLES, 0.25, 100_000)
+    odd = [(np.bincount(RANDOM.integers(0, SKETCH_BITS, 2 * n), minlength=SKETCH_BITS) & 1).sum() for n in differing]
+    assert max(odd) <= _most_different(0.75) < 110
+
+
 def test_token_ids_and_texts(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary, tokenizer = byte_pairs.read_vocabulary(path), Tokenizer.from_file(path)
@@ -106,15 +115,14 @@ def test_repeated_bytes(docs, texts, empty):
 
 
 def test_neighbouring_documents_do_not_hide_repeats(spark):
-    # Copies end in words with which the next document begins, and come in many orders.
-    words = prose(12).split()
-    copied = [" ".join(RANDOM.choice(words, 40)) for _ in range(12)]
-    texts = {}
-    for k in range(150):
-        text = copied[RANDOM.integers(12)] if k % 3 == 0 else " ".join(RANDOM.choice(words, 30))
-        texts[k] = text[int(RANDOM.integers(0, 30)) :] if k % 5 == 0 else text
+    # Behind each copy comes a document that begins as the copy ends.
+    found = []
+    for _ in range(40):
+        copied = prose(40)
+        found += [copied, prose(30), copied, copied[-60:] + " " + prose(30)]
+    texts = dict(enumerate(found))
     expected = without_repeated_bytes(texts)
-    for order in (sorted(texts), RANDOM.permutation(150).tolist()):
+    for order in (sorted(texts), RANDOM.permutation(len(texts)).tolist()):
         rows = spark.createDataFrame([(k, texts[k]) for k in order], "doc_id long, text string").coalesce(1)
         assert kept_bytes(rows) == expected
 
