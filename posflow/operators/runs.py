@@ -34,8 +34,9 @@ def _run_status(runs: DataFrame, partitions: int | None = None) -> DataFrame:
 
     The previous run has the greatest ``(start_time, run_id)`` below the run's
     own. A rerun is needed when it has an error or did not finish (state
-    other than ``DONE``); a pipeline's first run needs none. A run that is listed
-    twice counts once.
+    other than ``DONE``); a pipeline's first run needs none. Of several entries of
+    one run the one with the latest start counts; of those, a failed one, then the
+    one with the greatest pipeline.
 
     Runs are range-partitioned on ``(pipeline, start_time, run_id)``, so a
     pipeline with most of the history is split over many tasks by time. The
@@ -44,9 +45,8 @@ def _run_status(runs: DataFrame, partitions: int | None = None) -> DataFrame:
     earlier non-empty partition (one small row per partition). Runs without
     a pipeline form one pipeline of their own; a missing start time sorts first.
     """
-    r = script_runs(runs).select(
-        "run_id", "pipeline", "start_time", _failed(F.struct("state", "error_result")).alias("__failed")
-    ).distinct()
+    entry = F.struct("start_time", _failed(F.struct("state", "error_result")).alias("__failed"), "pipeline")
+    r = script_runs(runs).groupBy("run_id").agg(F.max(entry).alias("entry")).select("run_id", "entry.*")
     n = partitions or int(r.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(
         r.repartitionByRange(n, "pipeline", "start_time", "run_id").withColumn("__pid", F.spark_partition_id())

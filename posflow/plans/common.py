@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posflow.functions.timecols import to_date_value
+from posflow.functions.timecols import JST_OFFSET_HOURS, date_text, to_date_value
 from posflow.tables import read_table
 
 # The nightly refresh is scheduled at 22:00 UTC, which is 07:00 JST on the run date.
@@ -18,15 +18,28 @@ def staging(spark: SparkSession, root: str, name: str = "pos_lines") -> DataFram
     return read_table(spark, root, name)
 
 
+def today_jst() -> dt.date:
+    """The current date in Japan, where every job's run date is counted."""
+    return (dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=JST_OFFSET_HOURS)).date()
+
+
+def job_date(as_of: dt.date | str | None = None) -> dt.date:
+    """The run date of a job that changes a warehouse: ``as_of`` when given, else today.
+
+    It never follows the data, so a file with a wrong date in its name can't delete history.
+    """
+    return to_date_value(as_of) if as_of is not None else today_jst()
+
+
 def run_date(staging_df: DataFrame, as_of: dt.date | str | None = None) -> dt.date:
-    """The JST run date: ``as_of`` when given, else the newest delivery in staging.
+    """The run date of a report over a snapshot: ``as_of`` when given, else its newest delivery up to today.
 
-    A refresh covers everything delivered so far, so its run date is the day
-    of the latest delivery. Only one aggregate value reaches the driver.
+    Only one aggregate value reaches the driver.
     """
     if as_of is not None:
         return to_date_value(as_of)
-    newest = staging_df.agg(F.max("delivery_date").alias("d")).collect()[0]["d"]
+    due = staging_df.where(F.col("delivery_date") <= date_text(today_jst()))
+    newest = due.agg(F.max("delivery_date").alias("d")).collect()[0]["d"]
     if newest is None:
         raise ValueError("staging has no deliveries; pass as_of")
     return dt.datetime.strptime(newest, "%Y%m%d").date()

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posflow.functions.timecols import to_date_value
 from posflow.operators import sales
-from posflow.plans.common import run_date
+from posflow.plans.common import job_date
 from posflow.sinks.tables import backup_tables, replace_delivery, replace_table, restore_interrupted
 from posflow.tables import PUBLISHED_TABLES, read_table
 
@@ -17,9 +16,7 @@ from posflow.tables import PUBLISHED_TABLES, read_table
 def _begin(spark: SparkSession, warehouse: str, as_of) -> dt.date:
     """The purge's run date, once tables that an earlier run left half replaced are back."""
     restore_interrupted(spark, warehouse)
-    if as_of is not None:
-        return to_date_value(as_of)
-    return run_date(read_table(spark, warehouse, "transaction_source"))
+    return job_date(as_of)
 
 
 def purge_staging_by_instant(

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from posflow.functions.timecols import to_date_value
 from posflow.operators import identity, masters, sales
 from posflow.operators.joins import multiple_matches
-from posflow.plans.common import run_date, scheduled_refresh_time
+from posflow.plans.common import job_date, scheduled_refresh_time
 from posflow.sinks.tables import append_refresh_marker, ensure_table, replace_table, restore_interrupted, write_by_day
 from posflow.tables import MEMBER_MASTER, PRODUCT_MASTER, read_table
 from posflow.workspace import fresh_dir, remove_own
@@ -153,7 +152,7 @@ def _sales_tail(spark: SparkSession, warehouse: str, as_of: dt.date, now: dt.dat
 def _begin(spark: SparkSession, warehouse: str, as_of, now) -> tuple[dt.date, dt.datetime]:
     """The run date and refresh time, once tables that an earlier run left half replaced are back."""
     restore_interrupted(spark, warehouse)
-    day = to_date_value(as_of) if as_of is not None else run_date(read_table(spark, warehouse, "transaction_source"))
+    day = job_date(as_of)
     return day, now or scheduled_refresh_time(day)
 
 
@@ -163,26 +162,38 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("changed", T.LongType()),
         T.StructField("status", T.StringType()),
+        T.StructField("cause", T.StringType()),
     ]
 )
 
 
+def _report(spark: SparkSession, written: list[Written], cause: str | None = None) -> DataFrame:
+    """What was written; a run with a cause for falling back is degraded."""
+    status = "ok" if cause is None else "degraded"
+    return spark.createDataFrame([(w.table_name, w.rows, w.changed, status, cause) for w in written], REPORT_SCHEMA)
+
+
+def cause_of(error: Exception) -> str:
+    """The first line of an error's message, after its kind."""
+    return f"{type(error).__name__}: {next(iter(str(error).strip().splitlines()), '')}"
+
+
 def refresh_sales_only(
     spark: SparkSession,
     warehouse: str,
     as_of: dt.date | str | None = None,
     now: dt.datetime | None = None,
     denormalize: bool = False,
+    cause: str = "sales-only refresh requested",
 ) -> DataFrame:
     """The fallback refresh: links from the stored table, then remap, fact, summary, marker.
 
-    Masters are left alone. Returns ``table_name``, ``rows``, ``changed``.
+    Masters are left alone, so the run is reported as degraded, with the ``cause`` for
+    not refreshing them. Returns ``table_name``, ``rows``, ``changed``, ``status``, ``cause``.
     """
     as_of, now = _begin(spark, warehouse, as_of, now)
     written = [advance_stored_links(spark, warehouse)] + _sales_tail(spark, warehouse, as_of, now, denormalize)
-    return spark.createDataFrame(
-        [(w.table_name, w.rows, w.changed) for w in written], "table_name string, rows bigint, changed bigint"
-    )
+    return _report(spark, written, cause)
 
 
 def nightly_refresh(
@@ -194,23 +205,23 @@ def nightly_refresh(
 ) -> DataFrame:
     """The nightly refresh: masters, links, remap, fact, summary, marker (last).
 
-    On any error the sales-only fallback runs and every reported row says
-    ``degraded``; the cause is logged.
+    On any error the sales-only fallback runs, and every reported row says
+    ``degraded`` and gives the cause. If the fallback fails too, so does the refresh.
     """
     as_of, now = _begin(spark, warehouse, as_of, now)
     written: list[Written] = []
+    cause = None
     try:
         for step in (merge_product_master, merge_member_master, rebuild_id_links):
             written.append(step(spark, warehouse))
         written += _sales_tail(spark, warehouse, as_of, now, denormalize)
-        status = "ok"
     except Exception as exc:
         log.warning("nightly refresh failed (%s); running the sales-only fallback", exc)
         done = {w.table_name for w in written} & {"jan", "member"}
         written = [w for w in written if w.table_name in done]
         written += [advance_stored_links(spark, warehouse)] + _sales_tail(spark, warehouse, as_of, now, denormalize)
-        status = "degraded"
-    return spark.createDataFrame([(w.table_name, w.rows, w.changed, status) for w in written], REPORT_SCHEMA)
+        cause = cause_of(exc)
+    return _report(spark, written, cause)
 
 
 def ensure_tables(spark: SparkSession, warehouse: str, tables: dict[str, T.StructType]) -> DataFrame:

@@ -67,12 +67,30 @@ WIDE_SALES_COLUMNS = (
     "soo_code soo_code_name soo_code1 soo_code1_name soo_code2 soo_code2_name soo_code3 soo_code3_name"
 ).split()
 
+# One row per scheduled refresh: what it decided, how it ended, and what was published after it.
+RUN_HISTORY = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("pipeline", T.StringType()),
+        T.StructField("start_time", T.TimestampNTZType()),
+        T.StructField("statement_type", T.StringType()),
+        T.StructField("job_type", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("error_result", T.StructType([T.StructField("reason", T.StringType())])),
+        T.StructField("action", T.StringType()),
+        T.StructField("degraded_by", T.StringType()),
+        T.StructField("fact_rows", T.LongType()),
+        T.StructField("marker_rows", T.LongType()),
+    ]
+)
+
 # Warehouse tables by name: schema and partition column (None when unpartitioned).
 CATALOG: dict[str, tuple[T.StructType, str | None]] = {
     "transaction_source": (SALES_STAGING, "delivery_date"),
     "transaction": (SALES_FACT, "purchase_date"),
     "transaction_summary": (SUMMARY, None),
     "update": (REFRESH_LOG, None),
+    "run_history": (RUN_HISTORY, None),
     "jan": (PRODUCT_MASTER, None),
     "member": (MEMBER_MASTER, None),
     "old_new_id": (ID_LINKS, None),
