@@ -70,6 +70,50 @@ def receipt_totals(staging: DataFrame) -> DataFrame:
     )
 
 
+LARGE_RECEIPT = 500
+
+
+def products_bought_together(staging: DataFrame, large: int = LARGE_RECEIPT) -> DataFrame:
+    """Receipts with both of two products, and those with each, for every pair bought together at least once.
+
+    Lines with a quantity above 0 count, each product once a receipt. ``product_a`` is the
+    smaller code. A receipt with more than ``large`` products, such as a wholesale order, is
+    dealt out over tasks: each part of its products meets all of them.
+    """
+    bought = staging.where("quantity > 0").select(*RECEIPT_KEY, F.col("jan_code").alias("product")).distinct()
+    products = F.count("*").over(Window.partitionBy(*RECEIPT_KEY))
+    bought = bought.withColumn("parts", F.ceil(products / large).cast("int"))
+    part = F.pmod(F.xxhash64("product"), "parts").cast("int").alias("part")
+    left = bought.select(*RECEIPT_KEY, part, F.col("product").alias("product_a"))
+    right = bought.select(*RECEIPT_KEY, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("product").alias("product_b"))
+    pairs = left.join(right, [*RECEIPT_KEY, "part"]).where("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("receipts"))
+    each = bought.groupBy("product").agg(F.count("*").alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(each.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"receipts_{side}")), f"product_{side}")
+    return pairs.select("product_a", "product_b", "receipts", "receipts_a", "receipts_b")
+
+
+def summary_as_published(staging: DataFrame, days_back: int = 10) -> DataFrame:
+    """The daily summary as each night published it, from the first to the latest delivery.
+
+    A night knows the lines delivered up to its date ``as_of``. Lines are first added up by
+    delivery and business day. Each of these sums then counts for the nights from its
+    delivery on, as long as its day is in their window.
+    """
+    sums = staging.groupBy("delivery_date", "purchase_date").agg(
+        F.sum("amount").alias("amount"), F.count("*").alias("lines")
+    )
+    delivered, day = text_date("delivery_date"), text_date("purchase_date")
+    last = sums.agg(F.max(delivered).alias("last_night"))  # one row
+    known = sums.select(delivered.alias("delivered"), day.alias("purchase_date"), "amount", "lines").join(F.broadcast(last))
+    first, until = F.greatest("delivered", "purchase_date"), F.least(F.date_add("purchase_date", days_back), "last_night")
+    nights = known.where(first <= until).withColumn("as_of", F.explode(F.sequence(first, until)))
+    return nights.groupBy("as_of", "purchase_date").agg(
+        F.sum("amount").cast("decimal(38,9)").alias("amount_daily"), F.sum("lines").alias("count_number")
+    )
+
+
 def member_activity(staging: DataFrame, guest: str = GUEST_MEMBER) -> DataFrame:
     """Per identified member: first and last JST day, receipts, lines and spend."""
     return (

@@ -94,6 +94,14 @@ def receipt_totals_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.receipt_totals(staging(spark, root))
 
 
+def products_bought_together_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.products_bought_together(staging(spark, root))
+
+
+def summary_as_published_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.summary_as_published(staging(spark, root))
+
+
 def member_activity_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.member_activity(staging(spark, root))
 

@@ -8,6 +8,7 @@ temporary folder of its own.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -57,6 +58,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def modified(spark: SparkSession, path: str) -> dt.datetime:
+    """When a file was last changed."""
+    fs, jpath = _fs_path(spark, path)
+    return dt.datetime.fromtimestamp(fs.getFileStatus(jpath).getModificationTime() / 1000, dt.timezone.utc)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder; ``target`` must not exist yet."""
     fs, jpath = _fs_path(spark, source)

@@ -20,6 +20,8 @@ CASES = [
     ("top_products_by_office", P.top_products_by_office_report),
     ("receipt_totals", P.receipt_totals_report),
     ("member_activity", P.member_activity_report),
+    ("products_bought_together", P.products_bought_together_report),
+    ("summary_as_published", P.summary_as_published_report),
     ("delivery_partition_stats", P.delivery_partition_stats_report),
     ("late_delivery_report", P.late_delivery_report),
     ("duplicate_sales_lines", P.duplicate_sales_lines_report),
@@ -43,7 +45,7 @@ def test_matches_reference_sql(spark, sf001, sql_name, job):
 
 @pytest.mark.parametrize(
     "sql_name,job",
-    [c for c in CASES if c[0] in {"daily_summary", "receipt_totals", "duplicate_sales_lines", "wide_sales",
+    [c for c in CASES if c[0] in {"daily_summary", "products_bought_together", "summary_as_published", "receipt_totals", "duplicate_sales_lines", "wide_sales",
                                  "sales_by_maker_brand", "unmatched_dimension_keys", "hourly_sales_profile"}],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, sql_name, job):
