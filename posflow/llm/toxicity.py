@@ -157,9 +157,10 @@ def fit(texts: pa.Array, labels: np.ndarray, languages: np.ndarray, steps: int =
     means, cuts = [letters.mean(axis=0) if len(labels) else np.zeros(256)], [common]
     for name in sorted({x for x in languages if x is not None}):
         own = kept[languages[kept] == name]
-        if min(labels[own].sum(), (1 - labels[own]).sum()) >= 10:
+        if len(own):  # a language with too few labels for a threshold of its own keeps the common one
+            enough = min(labels[own].sum(), (1 - labels[own]).sum()) >= 10
             means.append(letters[own].mean(axis=0))
-            cuts.append(_cut(scores[own], labels[own]))
+            cuts.append(_cut(scores[own], labels[own]) if enough else common)
     if len(means) > 1:
         means, cuts = means[1:], cuts[1:]
     return Classifier(weights, np.array(means), np.array(cuts))

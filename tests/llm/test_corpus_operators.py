@@ -182,6 +182,19 @@ def test_toxicity(spark, empty):
     assert toxicity.score(empty, classifier).count() == 0
 
 
+def test_a_language_with_few_labels_keeps_the_common_threshold():
+    import pyarrow as pa
+
+    toxic = RANDOM.random(400) < 0.3
+    few = np.arange(400) < 25
+    texts = pa.array([f"{prose(12, 'krzwyc' if few[k] else 'aeious')} {'vexbad' if toxic[k] else 'fine'} {prose(9)}" for k in range(400)])
+    names = np.where(few, "north", "south").astype(object)
+    common = toxicity.fit(texts, toxic.astype(int), np.full(400, None), steps=40)
+    by_language = toxicity.fit(texts, toxic.astype(int), names, steps=40)
+    assert len(by_language[2]) == 2
+    assert by_language[2][0] == common[2][0]
+
+
 def test_document_tokens_over_blocks(spark):
     ids = np.array([5, 6, 9, 9, 7, 9, 8, 8, 8, 8, 8, 9, 1, 2], dtype="<u2").tobytes()
     blocks = [("a", k, bytearray(ids[k * 6 : k * 6 + 6])) for k in range(5)] + [("b", 0, None), ("c", 0, bytearray(b"\x09\x00"))]
