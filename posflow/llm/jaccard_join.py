@@ -14,6 +14,7 @@ from functools import lru_cache
 from itertools import combinations
 from math import comb, log
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -210,6 +211,14 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _bucketed(sets: DataFrame) -> str:
+    """Write the sets as a table bucketed by ``doc``, so that joins leave them in place; returns its name."""
+    spark, name = sets.sparkSession, f"similar_{uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sets.write.bucketBy(buckets, "doc").sortBy("doc").format("parquet").saveAsTable(name)
+    return name
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar."""
 
@@ -220,7 +229,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     left, right = (sets.select(F.col("doc").alias(x), F.col("elements").alias(y)) for x, y in (("a", "left"), ("b", "right")))
-    left = left.join(pairs.select("a").distinct(), "a", "left_semi")
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(run, "a long, b long").checkpoint()
 
 
@@ -265,7 +273,9 @@ def join_similar(
         _binary([sets[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]),
     ]
     schema = "doc long, n long, sketch binary, elements binary"
-    sets = _each_set(texts.join(wanted, "doc", "left_semi"), schema, describe).checkpoint()
+    # The merge join deals the texts by id, and so each task writes only few buckets.
+    table = _bucketed(_each_set(texts.join(wanted.hint("merge"), "doc", "left_semi"), schema, describe))
+    sets = docs.sparkSession.table(table)
     sketches = sets.select("doc", "n", "sketch")
 
     # First each set with the pivot that it shares most signatures with, then the nearest set
@@ -277,6 +287,7 @@ def join_similar(
     links = links.union(_confirmed(near, sets, percent))
     rest = _candidates(shared, connected(links), sketches, percent, nearest=False).join(near, ["a", "b"], "left_anti")
     links = links.union(_confirmed(_stored(rest), sets, percent))
+    docs.sparkSession.sql(f"DROP TABLE {table}")
     components = connected(links).select(F.col("doc").alias("node"), "component")
 
     rows = contents.join(firsts, ["n", "total", "other"], "left").join(components, "node", "left")
