@@ -247,3 +247,28 @@ def test_rearranged_benchmark_items_are_found(spark, docs, empty):
     )
     assert {tuple(r)[:2] for r in decontamination.find_leaks(rows, benchmark).collect()} == {(1, 7), (4, 8)}
     assert decontamination.find_leaks(docs, benchmark).count() == decontamination.find_leaks(empty, benchmark).count() == 0
+
+
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    # Made-up questions and texts.
+    items = [(1, "Name the red planet"), (2, "name the RED planet!"), (3, "Tokyo"), (4, "月の裏側には何がありますか。"), (5, "..."), (6, "𠀀𠀁")]
+    texts = [
+        (1, "Please name the red, planet. Name the red planet"),
+        (2, "name the planet red"),
+        (3, "from Tokyo"),
+        (4, "Tokyos"),
+        (5, f"昨日、友達に「月の裏側には何がありますか」と聞いた。{prose(9)}"),
+        (6, "月の石と裏側と何かがあります"),
+        (7, "planet"),
+        (8, "x𠀀𠀁y"),
+        (9, "name the red"),
+        (10, "planet name the"),
+        (11, "月"),
+        (12, ""),
+    ]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 1, 1.0, 4), (1, 2, 1.0, 4), (3, 3, 1.0, 1), (5, 4, 1.0, 13), (8, 6, 1.0, 2),
+    ]
