@@ -10,11 +10,12 @@ over tasks instead of collecting them into one.
 from __future__ import annotations
 
 import datetime as dt
+import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from posflow.functions.timecols import jst_date_of, text_date
+from posflow.functions.timecols import date_text, jst_date_of, text_date, to_date_value
 from posflow.operators.joins import broadcast_if_small, join_dimension
 from posflow.operators.sales import (
     jst_hour,
@@ -137,6 +138,24 @@ def member_activity(staging: DataFrame, guest: str = GUEST_MEMBER) -> DataFrame:
     )
 
 
+def member_cohort_retention(sales: DataFrame, guest: str = GUEST_MEMBER) -> DataFrame:
+    """How many members of each first-purchase month come back in later months, and what they spend.
+
+    sales: lines whose reissued members are already replaced, so that a new card starts no
+    new cohort. Lines are added up by member and month before the first month is looked up.
+    """
+    month = F.trunc(text_date("purchase_date"), "month")
+    months = sales.where(F.col("member") != guest).groupBy("member", month.alias("month")).agg(F.sum("amount").alias("amount"))
+    first = F.min("month").over(Window.partitionBy("member"))
+    kept = (
+        months.withColumn("cohort_month", first)
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("members"), F.sum("amount").cast("decimal(38,9)").alias("amount"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("members"))).over(Window.partitionBy("cohort_month"))
+    return kept.select("cohort_month", "months_since", size.alias("cohort_size"), "members", "amount")
+
+
 def delivery_partition_stats(staging: DataFrame) -> DataFrame:
     """Per delivery partition: lines, amount, business-day range, late lines."""
     late = F.datediff(text_date("delivery_date"), text_date("purchase_date")) > 1
@@ -157,6 +176,40 @@ def late_delivery_report(staging: DataFrame) -> DataFrame:
     )
 
 
+def delivery_gap_report(
+    files: DataFrame,
+    offices: DataFrame,
+    new_codes: DataFrame,
+    staging: DataFrame,
+    hand_lines: DataFrame,
+    as_of: dt.date | str,
+    days_back: int = 10,
+) -> DataFrame:
+    """Stores' finished business days of the summary window without a sales file or without sales.
+
+    ``missing_feed``: no file came for the day, though its sales may have arrived another way.
+    ``quiet_day``: a file came, but nothing was sold. Files count however late they are.
+    """
+    last = to_date_value(as_of)
+    days = [date_text(last - dt.timedelta(days=n)) for n in range(days_back, 0, -1)]
+    stores = offices.select(F.col("office_code").alias("office")).union(new_codes.where("kind = 'office'").select("code"))
+    grid = stores.where("office is not null").distinct().withColumn("day", F.explode(F.array(*map(F.lit, days))))
+
+    def in_window(rows: DataFrame, day: str) -> DataFrame:
+        return rows.where(F.col(day).between(days[0], days[-1])).select("office", F.col(day).alias("day"))
+
+    came = in_window(files, "business_date").distinct().withColumn("came", F.lit(True))
+    sold = in_window(staging, "purchase_date").union(in_window(hand_lines, "purchase_date"))
+    sold = sold.groupBy("office", "day").agg(F.count("*").alias("lines"))
+    found = grid.join(came, ["office", "day"], "left").join(sold, ["office", "day"], "left")
+    return found.where("came is null or lines is null").select(
+        "office",
+        text_date("day").alias("business_date"),
+        F.when(F.col("came"), "quiet_day").otherwise("missing_feed").alias("status"),
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+    )
+
+
 def duplicate_sales_lines(staging: DataFrame) -> DataFrame:
     """Groups of lines equal in all columns but the delivery, with more than one row."""
     cols = [c for c in staging.columns if c != "delivery_date"]
@@ -358,3 +411,42 @@ def trailing_blank_product_codes(staging: DataFrame, products: DataFrame) -> Dat
     trimmed = unmatched.withColumn("master_code", F.regexp_replace("jan_code", " +$", ""))
     fixable = trimmed.join(codes, trimmed["master_code"] == codes["k"], "inner")
     return fixable.select("jan_code", "master_code", "lines", "amount")
+
+
+CODE_COLUMNS = {
+    "office": ["pos_lines.office", "hand_lines.office", "member_feed.belong", "member_master.belong"],
+    "member": ["pos_lines.member", "hand_lines.member", "member_feed.member_code", "id_links.old_id", "id_links.new_id"],
+}
+BLANKS = " \t\u00a0\u3000"
+
+
+def _plain(code: str) -> Column:
+    """A code without blanks and with its ASCII letters in lower case."""
+    return F.translate(code, string.ascii_uppercase + BLANKS, string.ascii_lowercase)
+
+
+def master_code_hygiene(tables: dict[str, DataFrame]) -> DataFrame:
+    """Office and member codes that miss a master code only through blanks or letter case.
+
+    tables: by name, those of ``CODE_COLUMNS``, ``offices`` and ``new_codes``. Each column is
+    first brought down to its distinct codes; only these meet the masters. A code that fits
+    several master codes has a row for each. ``amount`` is null for tables without amounts.
+    """
+    found = None
+    for kind, own, key in (("office", "offices", "office_code"), ("member", "member_master", "member_code")):
+        issued = tables["new_codes"].where(F.col("kind") == kind).select("code")
+        masters = tables[own].select(F.col(key).alias("master_code")).union(issued).where("master_code is not null").distinct()
+        codes = None
+        for source in CODE_COLUMNS[kind]:
+            table, column = source.split(".")
+            amount = F.sum("amount") if "amount" in tables[table].columns else F.lit(None)
+            counted = tables[table].groupBy(F.col(column).alias("code")).agg(
+                F.count("*").alias("lines"), amount.cast("decimal(38,9)").alias("amount")
+            )
+            counted = counted.select(F.lit(source).alias("source"), "code", "lines", "amount")
+            codes = counted if codes is None else codes.union(counted)
+        missed = codes.join(masters, codes["code"] == masters["master_code"], "left_anti").withColumn("plain", _plain("code"))
+        matched = missed.where("plain <> ''").join(masters.withColumn("plain", _plain("master_code")), "plain")
+        matched = matched.select("source", "code", "master_code", "lines", "amount")
+        found = matched if found is None else found.union(matched)
+    return found

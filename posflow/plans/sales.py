@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from posflow.operators import reports, sales
 from posflow.plans.common import run_date, staging
+from posflow.plans.masters import remapped_sales
 from posflow.sinks.tables import replace_table, write_by_day
 from posflow.tables import read_table
 from posflow.workspace import fresh_dir
@@ -172,3 +173,18 @@ def dangling_product_references_report(spark: SparkSession, root: str) -> DataFr
 
 def trailing_blank_product_codes_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.trailing_blank_product_codes(staging(spark, root), read_table(spark, root, "product_master"))
+
+
+def member_cohort_retention_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.member_cohort_retention(remapped_sales(spark, root))
+
+
+def delivery_gap_report(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    names = ("store_files", "offices", "new_codes", "pos_lines", "hand_lines")
+    tables = [read_table(spark, root, name) for name in names]
+    return reports.delivery_gap_report(*tables, run_date(staging(spark, root), as_of))
+
+
+def master_code_hygiene_report(spark: SparkSession, root: str) -> DataFrame:
+    names = ("offices", "member_master", "new_codes", "pos_lines", "hand_lines", "member_feed", "id_links")
+    return reports.master_code_hygiene({name: read_table(spark, root, name) for name in names})

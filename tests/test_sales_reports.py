@@ -3,9 +3,13 @@ on the snapshot with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from table_checks import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
+from posflow.operators import reports
 from posflow.plans import reference_sql
 from posflow.plans import sales as P
 
@@ -35,6 +39,9 @@ CASES = [
     ("monthly_sales_by_soo_division", P.monthly_sales_by_soo_division_report),
     ("sales_by_maker_brand", P.sales_by_maker_brand_report),
     ("trailing_blank_product_codes", P.trailing_blank_product_codes_report),
+    ("member_cohort_retention", P.member_cohort_retention_report),
+    ("delivery_gap_report", P.delivery_gap_report),
+    ("master_code_hygiene", P.master_code_hygiene_report),
 ]
 
 
@@ -45,7 +52,7 @@ def test_matches_reference_sql(spark, sf001, sql_name, job):
 
 @pytest.mark.parametrize(
     "sql_name,job",
-    [c for c in CASES if c[0] in {"daily_summary", "products_bought_together", "summary_as_published", "receipt_totals", "duplicate_sales_lines", "wide_sales",
+    [c for c in CASES if c[0] in {"daily_summary", "member_cohort_retention", "delivery_gap_report", "master_code_hygiene", "products_bought_together", "summary_as_published", "receipt_totals", "duplicate_sales_lines", "wide_sales",
                                  "sales_by_maker_brand", "unmatched_dimension_keys", "hourly_sales_profile"}],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, sql_name, job):
@@ -91,3 +98,52 @@ def test_approx_basket_quantiles_within_rank_tolerance(spark, sf001):
             exact_rank = math.ceil(q * n)
             rank = sum(1 for v in vs if v <= est)
             assert abs(rank - exact_rank) <= max(1, 0.01 * n)
+
+
+# The rows below are made up for the tests.
+SALE = "purchase_date string, office string, member string, amount decimal(38,9)"
+
+
+def test_members_who_return_are_counted_by_their_first_month(spark):
+    rows = [("20241231", "1", "a", 5), ("20250101", "1", "a", 7), ("20250301", "1", "a", -2), ("20241201", "1", "b", 1)]
+    rows += [("20250315", "1", "c", 4), ("20250316", "1", "c", 4), ("20240101", "1", "0000000000", 9)]
+    found = reports.member_cohort_retention(spark.createDataFrame([(*r[:3], Decimal(r[3])) for r in rows], SALE))
+    december, march = dt.date(2024, 12, 1), dt.date(2025, 3, 1)
+    assert {tuple(r) for r in found.collect()} == {
+        (december, 0, 2, 2, 6), (december, 1, 2, 1, 7), (december, 3, 2, 1, -2), (march, 0, 1, 1, 8),
+    }
+
+
+def test_missing_feeds_are_told_from_quiet_days(spark):
+    files = spark.createDataFrame([("A", "20250228"), ("A", "20250228"), ("P", "20250227"), ("?", "20250228")], "office string, business_date string")
+    offices = spark.createDataFrame([("A",), ("A",), (None,)], "office_code string")
+    codes = spark.createDataFrame([("P", "office"), ("M", "member")], "code string, kind string")
+    sale = lambda *rows: spark.createDataFrame([(day, office, "m", Decimal(1)) for day, office in rows], SALE)
+    found = reports.delivery_gap_report(
+        files, offices, codes, sale(("20250227", "A"), ("20250227", "A"), ("20250301", "A")), sale(("20250227", "P")), "2025-03-01", 2
+    )
+    early, late = dt.date(2025, 2, 27), dt.date(2025, 2, 28)
+    assert {tuple(r) for r in found.collect()} == {("A", early, "missing_feed", 2), ("A", late, "quiet_day", 0), ("P", late, "missing_feed", 0)}
+
+
+def test_codes_with_blanks_or_other_case_name_their_master_code(spark):
+    column = lambda name, *codes: spark.createDataFrame([(c,) for c in codes], f"{name} string")
+    lines = [("20250101", " A1", "x\u3000y", Decimal(2)), ("20250102", " A1", "XY", Decimal(3)), ("20250102", "A1", "\u00a0", Decimal(3))]
+    found = reports.master_code_hygiene(
+        {
+            "offices": column("office_code", "A1", None, " "),
+            "new_codes": spark.createDataFrame([("Xy", "member"), ("XY", "member"), ("a1", "member")], "code string, kind string"),
+            "member_master": spark.createDataFrame([("É", "a 1")], "member_code string, belong string"),
+            "pos_lines": spark.createDataFrame(lines, SALE),
+            "hand_lines": spark.createDataFrame([("20250101", None, None, Decimal(2))], SALE),
+            "member_feed": spark.createDataFrame([("é", "B")], "member_code string, belong string"),
+            "id_links": spark.createDataFrame([("A1", "a1")], "old_id string, new_id string"),
+        }
+    )
+    assert {tuple(r) for r in found.collect()} == {
+        ("pos_lines.office", " A1", "A1", 2, 5),
+        ("member_master.belong", "a 1", "A1", 1, None),
+        ("pos_lines.member", "x\u3000y", "Xy", 1, 2),
+        ("pos_lines.member", "x\u3000y", "XY", 1, 2),
+        ("id_links.old_id", "A1", "a1", 1, None),
+    }
