@@ -94,12 +94,29 @@ def _signatures(sets: np.ndarray, bounds: np.ndarray, percent: int, elements: fl
     return np.concatenate(found), np.concatenate(rows)
 
 
-def _parity_bitmaps(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A bit for each residue of the elements; two bitmaps never differ in more bits than their sets in elements."""
-    rows = len(bounds) - 1
-    at = row_of(bounds) * SKETCH_BITS + (mix(sets) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    odd = np.bincount(at, minlength=rows * SKETCH_BITS).reshape(rows, SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8), axis=1)
+def _parity_bitmaps(sets: np.ndarray, bounds: np.ndarray, widths: np.ndarray) -> pa.Array:
+    """A bit for each residue of the elements modulo the row's width, a power of two from 8 on.
+
+    Two bitmaps of one width never differ in more bits than their sets in elements.
+    """
+    ends = np.append(0, np.cumsum(widths))
+    at = np.repeat(ends[:-1], np.diff(bounds)) + (mix(sets) & (np.repeat(widths, np.diff(bounds)) - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(at, minlength=ends[-1]) & 1).astype(np.uint8))
+    return _binary([odd[a:b] for a, b in zip(ends[:-1] // 8, ends[1:] // 8, strict=True)])
+
+
+def _bitmaps(sets: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    """A bitmap of ``SKETCH_BITS`` for each row, and one with a bit or more for each element."""
+    fixed = np.full(len(bounds) - 1, SKETCH_BITS)
+    grown = 1 << np.ceil(np.log2(np.maximum(np.diff(bounds), SKETCH_BITS))).astype(np.int64)
+    return [_parity_bitmaps(sets, bounds, widths) for widths in (fixed, grown)]
+
+
+def _differing(left: np.ndarray, right: np.ndarray) -> int:
+    """In how many bits two bitmaps differ, once the wider one is folded to the width of the other."""
+    width = min(len(left), len(right))
+    folded = (np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in (left, right))
+    return int(np.bitwise_count(np.bitwise_xor(*folded)).sum(dtype=np.int64))
 
 
 def _each_set(texts: DataFrame, schema: str, describe) -> DataFrame:
@@ -219,17 +236,30 @@ def _bucketed(sets: DataFrame) -> str:
     return name
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar."""
+def _compared(pairs: DataFrame, sets: DataFrame, by: str, fits) -> DataFrame:
+    """The pairs ``a``, ``b`` for which ``fits(left, right, n)`` holds; n: the sum of their sets' sizes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = zip(column(batch, "left"), column(batch, "right"), strict=True)
-            linked = [similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent) for pair in sides]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            sides = zip(column(batch, "left"), column(batch, "right"), column(batch, "total").to_pylist(), strict=True)
+            kept = [fits(left.as_buffer(), right.as_buffer(), total) for left, right, total in sides]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    left, right = (sets.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col(by).alias(y)) for x, y in (("a", "left"), ("b", "right")))
+    rows = pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right", F.expr("n_a + n_b").alias("total"))
+    return rows.mapInArrow(run, "a long, b long")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar; only sets whose bitmaps allow it are moved."""
+
+    def may_be(left, right, total: int) -> bool:
+        return (100 + percent) * _differing(np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)) <= (100 - percent) * total
+
+    def are(left, right, total: int) -> bool:
+        return similar(np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64), percent)
 
-    left, right = (sets.select(F.col("doc").alias(x), F.col("elements").alias(y)) for x, y in (("a", "left"), ("b", "right")))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(run, "a long, b long").checkpoint()
+    return _compared(_stored(_compared(pairs, sets, "bitmap", may_be)), sets, "elements", are).checkpoint()
 
 
 def join_similar(
@@ -269,10 +299,10 @@ def join_similar(
     wanted = _stored(others.select(F.explode(F.array("doc", "pivot")).alias("doc")).distinct())
     describe = lambda sets, bounds: [
         pa.array(np.diff(bounds)),
-        _binary(_parity_bitmaps(sets, bounds)),
+        *_bitmaps(sets, bounds),
         _binary([sets[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]),
     ]
-    schema = "doc long, n long, sketch binary, elements binary"
+    schema = "doc long, n long, sketch binary, bitmap binary, elements binary"
     # The merge join deals the texts by id, and so each task writes only few buckets.
     table = _bucketed(_each_set(texts.join(wanted.hint("merge"), "doc", "left_semi"), schema, describe))
     sets = docs.sparkSession.table(table)
