@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -186,3 +187,15 @@ def test_texts_just_similar_enough_are_linked(spark):
     rows += [(3, " ".join(f"b{k}" for k in range(22))), (4, " ".join(f"b{k}" for k in range(19))), (None, rows[0][1])]
     found = jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {tuple(r) for r in found} == {(1, 20, 1), (2, 17, 1), (3, 19, 3), (4, 16, 4), (None, 20, None)}
+
+
+def test_bitmaps_of_different_widths_never_differ_more_than_their_sets():
+    elements = np.random.default_rng(3).integers(1, 2**63, 1100, dtype=np.uint64)
+    sets = [elements[:1000], elements[40:], elements[:0], elements[:30]]
+    bounds = np.append(0, np.cumsum([len(x) for x in sets]))
+    bitmaps = [np.frombuffer(x, np.uint8) for x in jaccard_join._bitmaps(np.concatenate(sets), bounds)[1].to_pylist()]
+    assert [8 * len(x) for x in bitmaps] == [1024, 2048, 512, 512]
+    for left, one in zip(sets, bitmaps, strict=True):
+        for right, other in zip(sets, bitmaps, strict=True):
+            assert jaccard_join._differing(one, other) <= len(np.setxor1d(left, right))
+    assert jaccard_join._differing(bitmaps[0], bitmaps[1]) > 100
