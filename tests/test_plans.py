@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from posflow.operators import identity, joins, masters, sales
 from posflow.plans import masters as M
 from posflow.plans import sales as P
-from posflow.tables import read_table
+from posflow.tables import CATALOG, SALES_FACT, read_table
 
 
 def plan_of(df) -> str:
@@ -91,3 +91,12 @@ def test_wide_table_through_shuffle_joins_equals_broadcast_joins(spark, sf001, m
         assert_same_rows(rows_of_spark(wide), expected)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_wide_table_brings_days_together_before_small_tables_join(spark):
+    names = {"members": "member", "products": "jan", "offices": "office", "items": "item", "makers": "maker", "brands": "brand", "soo": "SOO_item"}
+    schemas = {side: CATALOG[name][0] for side, name in names.items()}
+    dims = {side: spark.createDataFrame([], schema) for side, schema in schemas.items()}
+    plan = plan_of(sales.denormalize_sales(spark.createDataFrame([], SALES_FACT), **dims, cluster_by="purchase_date"))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert plan.index("Exchange hashpartitioning(purchase_date") > plan.index("BroadcastHashJoin [f_office")
