@@ -272,3 +272,11 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
     assert sorted(tuple(r) for r in found.collect()) == [
         (1, 1, 1.0, 4), (1, 2, 1.0, 4), (3, 3, 1.0, 1), (5, 4, 1.0, 13), (8, 6, 1.0, 2),
     ]
+
+
+def test_repeated_bytes_shuffle_the_texts_once(spark):
+    rows = [(k, f"passage {k % 3} " * 40, "a") for k in range(20)]
+    found = suffix_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string, lang string"), others=("lang",))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"ReusedExchange \[doc#\d+L?, text#\d+, others#\d+\]", plan)) == 2
