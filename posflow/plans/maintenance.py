@@ -37,7 +37,7 @@ def purge_staging_by_date(
     """Rewrite the sales staging keeping JST dates on or after the first of the month ``months`` back."""
     day = _begin(spark, warehouse, as_of)
     kept = sales.retain_by_date(read_table(spark, warehouse, "transaction_source"), day, months)
-    return replace_table(kept, warehouse, "transaction_source")
+    return replace_table(kept, warehouse, "transaction_source", cluster=False)
 
 
 def purge_fact_by_date(
