@@ -49,7 +49,7 @@ def purge_fact_by_date(
     """
     day = _begin(spark, warehouse, as_of)
     kept = sales.retain_fact_by_date(read_table(spark, warehouse, "transaction"), day, months)
-    return replace_table(kept, warehouse, "transaction")
+    return replace_table(kept, warehouse, "transaction", cluster=False)
 
 
 def redeliver(spark: SparkSession, warehouse: str, rows: DataFrame, delivery_date: str, reads_target: bool = False) -> DataFrame:
