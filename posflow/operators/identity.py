@@ -18,6 +18,8 @@ from posflow.operators.validation import good_rows
 from posflow.workspace import cut_lineage
 
 LINK_COLUMNS = ["old_id", "new_id", "dummy"]
+# Links are two short codes a row, so more of them are broadcast than of other tables.
+BROADCAST_LINKS = 2_000_000
 SALES_SALT = ["purchase_date", "purchase_time", "posnumber", "sheetnumber", "jan_code"]
 
 
@@ -70,7 +72,7 @@ def remap_members(staging: DataFrame, links: DataFrame, with_flag: bool = False)
     """
     nxt = next_ids(links).select(F.col("old_id").alias("__l_old"), F.col("new_id").alias("__l_new"))
     cols = staging.columns
-    j = join_dimension(staging, nxt, [("member", "__l_old")], salt_from=SALES_SALT)
+    j = join_dimension(staging, nxt, [("member", "__l_old")], salt_from=SALES_SALT, max_broadcast_rows=BROADCAST_LINKS)
     new = F.coalesce(F.col("__l_new"), F.col("member"))
     out = [new.alias("member") if c == "member" else F.col(c) for c in cols]
     if with_flag:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posflow.operators import identity, masters, sales
-from posflow.operators.joins import multiple_matches
+from posflow.operators.joins import multiple_matches, rows_at_most
 from posflow.plans.common import job_date, scheduled_refresh_time
 from posflow.sinks.tables import append_refresh_marker, ensure_table, replace_table, restore_interrupted, write_by_day
 from posflow.tables import MEMBER_MASTER, PRODUCT_MASTER, read_table
@@ -91,7 +91,8 @@ def _write_links(spark: SparkSession, warehouse: str, greatest: DataFrame) -> Wr
 def remap_staging(spark: SparkSession, warehouse: str) -> Written:
     """Remap reissued members over the whole sales staging, in place.
 
-    Changed lines are counted before the write, on the member column alone.
+    Changed lines are counted before the write, on the member column alone. With
+    links that can be broadcast, lines stay in the tasks that read their delivery.
     """
     st = read_table(spark, warehouse, "transaction_source")
     links = read_table(spark, warehouse, "old_new_id")
@@ -100,7 +101,8 @@ def remap_staging(spark: SparkSession, warehouse: str) -> Written:
         log.warning("%d sales members match several link rows (copies differing only in dummy)", ambiguous)
     flagged = identity.remap_members(st, links, with_flag=True)
     changed = flagged.where("member_changed").count()
-    out = replace_table(flagged.drop("member_changed"), warehouse, "transaction_source")
+    moved = not rows_at_most(links, identity.BROADCAST_LINKS)
+    out = replace_table(flagged.drop("member_changed"), warehouse, "transaction_source", cluster=moved)
     return Written("transaction_source", out.count(), changed)
 
 
@@ -135,8 +137,9 @@ def publish_wide_table(spark: SparkSession, warehouse: str) -> Written:
         makers=read_table(spark, warehouse, "maker"),
         brands=read_table(spark, warehouse, "brand"),
         soo=read_table(spark, warehouse, "SOO_item"),
+        cluster_by="purchase_date",
     )
-    out = write_by_day(wide, warehouse, "denormalization")
+    out = write_by_day(wide, warehouse, "denormalization", cluster=False)
     return Written("denormalization", out.count())
 
 

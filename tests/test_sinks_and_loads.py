@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from posflow.feeds import FEEDS
 from posflow.operators.sales import build_sales, retain_by_date, retain_by_instant
-from posflow.plans import loads, refresh
+from posflow.plans import loads, maintenance, refresh
 from posflow.sinks import tables as sinks
 from posflow.sources.csv_feeds import read_feed
 from posflow.streaming.arrivals import run_until_caught_up
@@ -212,3 +212,21 @@ def test_nightly_failure_falls_back_to_sales_only(spark, monkeypatch):
     assert [r["table_name"] for r in rep] == ["old_new_id", "transaction_source", "transaction", "transaction_summary", "update"]
     assert read_table(spark, warehouse, "transaction_source").first()["member"] == "3"
     assert not sinks.table_exists(spark, warehouse, "jan")
+
+
+def test_rewriting_a_partitioned_table_moves_no_rows_between_tasks(spark, monkeypatch):
+    warehouse, backup = fresh_dir(spark, "kept"), fresh_dir(spark, "kept-backup")
+    line = ("20250401", "120000", "s1", "old", "p1", decimal.Decimal(1), decimal.Decimal(1), decimal.Decimal(1), "1", "1", "d")
+    names = ["purchase_date", "purchase_time", "office", "member", "jan_code", "amount", "quantity", "profit", "posnumber", "sheetnumber", "dummy"]
+    row = dict(zip(names, line, strict=True))
+    lines = [{**row, "delivery_date": "20250401"}, {**row, "purchase_date": "20200101", "delivery_date": "20250402"}]
+    staged = spark.createDataFrame([tuple(x[c] for c in SALES_STAGING.fieldNames()) for x in lines], SALES_STAGING)
+    sinks.replace_table(staged, warehouse, "transaction_source")
+    sinks.replace_table(build_sales(staged), warehouse, "transaction")
+    sinks.replace_table(spark.createDataFrame([("old", "new", "d")], "old_id string, new_id string, dummy string"), warehouse, "old_new_id")
+    monkeypatch.setattr(sinks, "clustered", lambda df, column: pytest.fail("shuffled by " + column))
+    assert refresh.remap_staging(spark, warehouse).changed == 2
+    assert maintenance.daily_backup(spark, warehouse, backup, ["transaction"]).first()["rows"] == 2
+    assert maintenance.purge_fact_by_date(spark, warehouse, "2025-04-02").count() == 1
+    for purge in (maintenance.purge_staging_by_instant, maintenance.purge_staging_by_date):
+        assert [(r["member"], r["delivery_date"]) for r in purge(spark, warehouse, "2025-04-02").collect()] == [("new", "20250401")]
