@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from posflow.llm import (
     byte_pairs,
     decontamination,
@@ -22,6 +23,7 @@ from posflow.llm import (
     toxicity,
     window_dedup,
 )
+from posflow.workspace import exists, fresh_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RANDOM = np.random.default_rng(2)
@@ -280,3 +282,12 @@ def test_repeated_bytes_shuffle_the_texts_once(spark):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert len(re.findall(r"ReusedExchange \[doc#\d+L?, text#\d+, others#\d+\]", plan)) == 2
+
+
+def test_the_pipeline_keeps_only_its_last_result(spark, docs, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    made = []
+    monkeypatch.setattr(corpus_pipeline, "fresh_dir", lambda spark, name: made.append(fresh_dir(spark, name)) or made[-1])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(x, lambda spark, docs, root: docs) for x in ("one", "two", "three")])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+    assert [exists(spark, x) for x in made] == [False, False, True]
