@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from posflow.functions.timecols import text_date, utc_date_of, utc_instant
 from posflow.operators import identity, masters, sales
 from posflow.operators.joins import multiple_matches, rows_at_most
 from posflow.plans.common import job_date, scheduled_refresh_time
@@ -107,9 +108,15 @@ def remap_staging(spark: SparkSession, warehouse: str) -> Written:
 
 
 def rebuild_fact(spark: SparkSession, warehouse: str) -> Written:
-    """Rebuild the UTC fact from the staging, partitioned by UTC date."""
-    fact = sales.build_sales(read_table(spark, warehouse, "transaction_source"))
-    out = write_by_day(fact, warehouse, "transaction")
+    """Rebuild the UTC fact from the staging, partitioned by UTC date.
+
+    Most lines of a delivery are of the day before it, and are written by the tasks that
+    read the delivery. Only the others, such as late ones, are brought together by day.
+    """
+    staging = read_table(spark, warehouse, "transaction_source")
+    usual = F.coalesce(utc_date_of(utc_instant("purchase_date", "purchase_time")) == F.date_sub(text_date("delivery_date"), 1), F.lit(False))
+    others = sales.build_sales(staging.where(~usual)).hint("rebalance", "purchase_date")
+    out = write_by_day(sales.build_sales(staging.where(usual)).unionByName(others), warehouse, "transaction", cluster=False)
     return Written("transaction", out.count())
 
 

@@ -230,3 +230,23 @@ def test_rewriting_a_partitioned_table_moves_no_rows_between_tasks(spark, monkey
     assert maintenance.purge_fact_by_date(spark, warehouse, "2025-04-02").count() == 1
     for purge in (maintenance.purge_staging_by_instant, maintenance.purge_staging_by_date):
         assert [(r["member"], r["delivery_date"]) for r in purge(spark, warehouse, "2025-04-02").collect()] == [("new", "20250401")]
+
+
+def test_a_large_table_already_grouped_by_partition_is_not_shuffled(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    grouped = spark.range(0, 4 * tasks, 1, tasks).withColumn("day", F.floor(F.col("id") / 4))
+    mixed = grouped.withColumn("day", F.col("id") % 4)
+    assert sinks.clustered(grouped, "day") is grouped
+    assert sinks.clustered(mixed, "day") is not mixed
+
+
+def test_the_fact_keeps_late_lines_and_shuffles_no_others(spark, monkeypatch):
+    warehouse = fresh_dir(spark, "fact")
+    line = ("0001", "1", "J", D(5), D(1), D(0), "01", "1", "0", "20250402")
+    days = [("20250401", "120000"), ("20250401", "083000"), ("20250301", "120000"), ("20250402", "120000")]
+    staged = spark.createDataFrame([(*day, *line) for day in days], SALES_STAGING)
+    sinks.replace_table(staged, warehouse, "transaction_source")
+    monkeypatch.setattr(sinks, "clustered", lambda df, column: pytest.fail("shuffled by " + column))
+    assert refresh.rebuild_fact(spark, warehouse).rows == 4
+    written = read_table(spark, warehouse, "transaction")
+    assert sorted(written.collect()) == sorted(build_sales(staged).select(written.columns).collect())
