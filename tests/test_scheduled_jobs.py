@@ -16,8 +16,10 @@ from posflow.operators.runs import previous_run_status
 from posflow.plans import maintenance, repeats
 from posflow.plans.common import run_date
 from posflow.plans.refresh import nightly_refresh, refresh_sales_only
+from posflow.plans.repeats import added_rows
 from posflow.plans.schedule import run_history, scheduled_refresh
 from posflow.sinks import tables as sinks
+from posflow.sinks.tables import backup_tables
 from posflow.streaming.arrivals import run_until_caught_up
 from posflow.streaming.sizes import watch_sizes
 from posflow.tables import CATALOG, SALES_STAGING, read_table
@@ -138,3 +140,17 @@ def test_late_sales_move_published_totals(spark):
     march = lambda day: dt.date(2025, 3, day)
     expected = {(march(k), march(1), D(5 if k < 5 else 12), 1 if k < 5 else 2) for k in range(2, 12)}
     assert {tuple(r) for r in found} == expected | {(march(k), march(6), D(1), 1) for k in range(6, 14)}
+
+
+def test_changed_rows_are_counted_with_nulls_and_repeats(spark):
+    rows = lambda *x: spark.createDataFrame(list(x), "a string, b string")
+    assert added_rows(rows(("x", None), ("y", "z")), rows((None, "x"), ("y", "z"), ("y", "z"))) == 2
+
+
+def test_a_second_run_copies_only_what_it_reads(spark, warehouse, monkeypatch):
+    stage(spark, warehouse, line())
+    nightly_refresh(spark, warehouse, "2025-04-01")
+    copied = []
+    monkeypatch.setattr(repeats, "backup_tables", lambda s, a, b, names: (copied.extend(names), backup_tables(s, a, b, names)))
+    repeats.second_run_changes(spark, warehouse, "2025-04-01")
+    assert "transaction_source" in copied and "transaction" not in copied
