@@ -81,15 +81,18 @@ def products_bought_together(staging: DataFrame, large: int = LARGE_RECEIPT) ->
     smaller code. A receipt with more than ``large`` products, such as a wholesale order, is
     dealt out over tasks: each part of its products meets all of them.
     """
-    bought = staging.where("quantity > 0").select(*RECEIPT_KEY, F.col("jan_code").alias("product")).distinct()
-    products = F.count("*").over(Window.partitionBy(*RECEIPT_KEY))
-    bought = bought.withColumn("parts", F.ceil(products / large).cast("int"))
-    part = F.pmod(F.xxhash64("product"), "parts").cast("int").alias("part")
-    left = bought.select(*RECEIPT_KEY, part, F.col("product").alias("product_a"))
-    right = bought.select(*RECEIPT_KEY, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("product").alias("product_b"))
-    pairs = left.join(right, [*RECEIPT_KEY, "part"]).where("product_a < product_b")
+    lines = staging.where("quantity > 0").select(*RECEIPT_KEY, F.col("jan_code").alias("product"))
+    receipts = lines.groupBy(*RECEIPT_KEY).agg(F.sort_array(F.collect_set("product")).alias("products")).select("products")
+    size = F.size("products")
+    whole = receipts.where(size.between(2, large)).select("products", F.lit(1).alias("start"), size.alias("length"))
+    start = F.explode(F.sequence(F.lit(1), size, F.lit(large))).alias("start")
+    parts = receipts.where(size > large).select("products", start).withColumn("length", F.lit(large))
+    parts = whole.unionByName(parts.repartition("products", "start"))
+    left = parts.select("products", F.col("start"), F.posexplode(F.slice("products", F.col("start"), F.col("length"))).alias("at", "product_a"))
+    later = F.slice("products", F.col("start") + F.col("at") + 1, size)
+    pairs = left.select("product_a", F.explode(later).alias("product_b"))
     pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("receipts"))
-    each = bought.groupBy("product").agg(F.count("*").alias("n"))
+    each = receipts.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
     for side in ("a", "b"):
         pairs = pairs.join(each.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"receipts_{side}")), f"product_{side}")
     return pairs.select("product_a", "product_b", "receipts", "receipts_a", "receipts_b")

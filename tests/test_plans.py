@@ -6,7 +6,7 @@ import pytest
 from table_checks import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
-from posflow.operators import identity, joins, masters, sales
+from posflow.operators import identity, joins, masters, reports, sales
 from posflow.plans import masters as M
 from posflow.plans import sales as P
 from posflow.tables import CATALOG, SALES_FACT, read_table
@@ -100,3 +100,8 @@ def test_wide_table_brings_days_together_before_small_tables_join(spark):
     plan = plan_of(sales.denormalize_sales(spark.createDataFrame([], SALES_FACT), **dims, cluster_by="purchase_date"))
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
     assert plan.index("Exchange hashpartitioning(purchase_date") > plan.index("BroadcastHashJoin [f_office")
+
+
+def test_products_of_a_receipt_are_paired_without_joining_receipts(spark, sf001):
+    pairs = plan_of(reports.products_bought_together(read_table(spark, sf001, "pos_lines")))
+    assert not [x for x in pairs.splitlines() if "Join" in x and "sheetnumber" in x]
