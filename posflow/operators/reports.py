@@ -256,6 +256,11 @@ def member_sales_by_age_band(staging: DataFrame, members: DataFrame) -> DataFram
     )
 
 
+def _near_their_like(lines: DataFrame, code: str) -> DataFrame:
+    """Lines dealt out by code before they are counted, so that no task holds most of the codes; hot codes are split."""
+    return lines.hint("rebalance", code)
+
+
 def unmatched_dimension_keys(
     staging: DataFrame, members: DataFrame, products: DataFrame, offices: DataFrame
 ) -> DataFrame:
@@ -266,7 +271,10 @@ def unmatched_dimension_keys(
         ("product", "jan_code", products, "jan_code"),
         ("office", "office", offices, "office_code"),
     ):
-        per_code = staging.groupBy(F.col(col).alias("code")).agg(F.count(F.lit(1)).alias("n"))
+        lines = staging.select(F.col(col).alias("code"))
+        if name != "office":
+            lines = _near_their_like(lines, "code")
+        per_code = lines.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
         keys = dim.select(F.col(key).alias("k")).distinct()
         missing = per_code.join(keys, per_code["code"] == keys["k"], "left_anti")
         row = missing.agg(F.count(F.lit(1)).alias("codes"), F.coalesce(F.sum("n"), F.lit(0)).alias("lines"))

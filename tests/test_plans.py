@@ -105,3 +105,8 @@ def test_wide_table_brings_days_together_before_small_tables_join(spark):
 def test_products_of_a_receipt_are_paired_without_joining_receipts(spark, sf001):
     pairs = plan_of(reports.products_bought_together(read_table(spark, sf001, "pos_lines")))
     assert not [x for x in pairs.splitlines() if "Join" in x and "sheetnumber" in x]
+
+
+def test_codes_are_dealt_out_before_they_are_counted(spark, sf001):
+    unmatched = reports.unmatched_dimension_keys(*(read_table(spark, sf001, x) for x in ("pos_lines", "member_master", "product_master", "offices")))
+    assert plan_of(unmatched).count("REBALANCE_PARTITIONS_BY_COL") == 2
