@@ -214,10 +214,14 @@ def delivery_gap_report(
 
 
 def duplicate_sales_lines(staging: DataFrame) -> DataFrame:
-    """Groups of lines equal in all columns but the delivery, with more than one row."""
+    """Groups of lines equal in all columns but the delivery, with more than one row.
+
+    Equal lines are brought together first, so that lines are shuffled once for both counts.
+    """
     cols = [c for c in staging.columns if c != "delivery_date"]
     return (
-        staging.groupBy(*cols)
+        staging.repartition(*cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("delivery_date").alias("deliveries"))
         .where(F.col("copies") > 1)
     )

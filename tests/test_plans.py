@@ -110,3 +110,8 @@ def test_products_of_a_receipt_are_paired_without_joining_receipts(spark, sf001)
 def test_codes_are_dealt_out_before_they_are_counted(spark, sf001):
     unmatched = reports.unmatched_dimension_keys(*(read_table(spark, sf001, x) for x in ("pos_lines", "member_master", "product_master", "offices")))
     assert plan_of(unmatched).count("REBALANCE_PARTITIONS_BY_COL") == 2
+
+
+def test_repeated_lines_are_shuffled_once(spark, sf001):
+    lines = reports.duplicate_sales_lines(read_table(spark, sf001, "pos_lines"))
+    assert plan_of(lines).count("Exchange ") == 1
