@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from posflow.feeds import FEEDS, Feed
 from posflow.operators.routing import flag_small_files, route_files
 from posflow.operators.validation import line_reason, typed_values
-from posflow.sinks.tables import replace_deliveries, replace_delivery, replace_table
+from posflow.sinks.tables import empty_deliveries, replace_deliveries, replace_table
 from posflow.sources.csv_feeds import FILE_COLUMN, read_feed
 from posflow.sources.landing import landed_upload_id, upload_file
 from posflow.tables import read_table
@@ -192,10 +192,8 @@ def _apply(spark: SparkSession, warehouse: str, feeds: Mapping[str, Feed], scrat
     rows = good.select(*typed_values(feed), "delivery_date")
     with_rows = {r["delivery_date"] for r in rows.select("delivery_date").distinct().collect()}
     replace_deliveries(rows, warehouse, sales_winners[0]["destination"])
-    empty = spark.createDataFrame([], feed.typed_schema)
-    for w in sales_winners:
-        if w["delivery_date"] not in with_rows:
-            replace_delivery(empty, warehouse, w["destination"], w["delivery_date"])
+    without_rows = [w["delivery_date"] for w in sales_winners if w["delivery_date"] not in with_rows]
+    empty_deliveries(spark, warehouse, sales_winners[0]["destination"], feed.typed_schema, without_rows)
 
 
 def load_report(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -20,8 +20,8 @@ from posflow.plans import loads, maintenance, refresh
 from posflow.sinks import tables as sinks
 from posflow.sources.csv_feeds import read_feed
 from posflow.streaming.arrivals import run_until_caught_up
-from posflow.tables import SALES_STAGING, read_table
-from posflow.workspace import fresh_dir
+from posflow.tables import SALES_STAGING, read_table, table_path
+from posflow.workspace import fresh_dir, names_in
 
 D = decimal.Decimal
 
@@ -103,6 +103,19 @@ def test_sales_deliveries_replace_only_their_partition(spark):
     assert days == {"20200816": 1}
 
 
+def test_empty_sales_files_write_no_partition_each(spark):
+    landing = tempfile.mkdtemp(prefix="posflow-landing-")
+    warehouse = fresh_dir(spark, "wh-test")
+    t = dt.datetime(2020, 8, 15)
+    uploads = [(k, f"data/diff_transaction_202008{k:02}.csv.gz", t) for k in range(1, 7)]
+    for upload_id, path, _ in uploads:
+        land(landing, upload_id, path, [], t)
+    rep = loads.load_uploads(spark, manifest(spark, uploads), landing, warehouse)
+    assert [r["status"] for r in rep.collect()] == ["applied"] * 6
+    assert read_table(spark, warehouse, "transaction_source").count() == 0
+    assert len([x for x in names_in(spark, table_path(warehouse, "transaction_source")) if x.startswith("delivery_date=")]) == 1
+
+
 def test_stream_restart_loads_nothing_twice_and_reupload_loads(spark):
     landing = tempfile.mkdtemp(prefix="posflow-landing-")
     warehouse = fresh_dir(spark, "wh-test")
