@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -284,6 +285,16 @@ def test_repeated_bytes_shuffle_the_texts_once(spark):
     assert len(re.findall(r"ReusedExchange \[doc#\d+L?, text#\d+, others#\d+\]", plan)) == 2
 
 
+def test_stretches_are_compared_in_small_parts_with_whole_samples():
+    samples = np.repeat(np.arange(40), 5)
+    stretch = bytes(suffix_dedup.ARRAY_BYTES // 20)
+    batches = [pa.record_batch({"sample": x, "bytes": pa.array([stretch] * len(x), pa.binary())}) for x in (samples[:63], samples[63:63], samples[63:])]
+    parts = [pa.Table.from_batches(x)["sample"].to_pylist() for x in suffix_dedup._by_sample(iter(batches))]
+    assert [x for part in parts for x in part] == samples.tolist()
+    assert sum(len(set(part)) for part in parts) == 40
+    assert max(map(len, parts)) <= 25
+
+
 def test_the_pipeline_keeps_only_its_last_result(spark, docs, tmp_path, monkeypatch):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     made = []
