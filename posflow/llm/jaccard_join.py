@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from posflow.llm.shingles import connected, shingle_sets, similar
 from posflow.llm.texts import blocks, column, mix, row_of
-from posflow.workspace import checkpoint_root, fresh_dir
+from posflow.workspace import checkpoint_root, free_finished, fresh_dir
 
 SHINGLE = 4
 SKETCH_BITS = 512
@@ -293,6 +293,7 @@ def join_similar(
     firsts = contents.where("doc is not null and n > 0").groupBy("n", "total", "other").agg(F.min("doc").alias("node"))
     signed = _each_set(texts.where("doc is not null"), "doc long, signatures array<long>", sign)
     shared = _shared_signatures(signed, firsts.select(F.col("node").alias("doc"))).checkpoint()
+    free_finished(docs.sparkSession, wait=True)  # the shuffle of all signatures, before texts and sets take their place
 
     # Only sets that share a signature are looked at again.
     others = shared.where("doc != pivot")

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -189,6 +190,26 @@ def test_texts_just_similar_enough_are_linked(spark):
     assert {tuple(r) for r in found} == {(1, 20, 1), (2, 17, 1), (3, 19, 3), (4, 16, 4), (None, 20, None)}
 
 
+def test_signatures_leave_the_disk_before_sets_are_written(spark, monkeypatch):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+    stored, before, left = jaccard_join._stored, shuffled(), []
+
+    def watched(rows):
+        until = time.monotonic() + 20  # files are deleted in the background
+        while not left and shuffled() - before and time.monotonic() < until:
+            time.sleep(0.1)
+        left.append(shuffled() - before)
+        return stored(rows)
+
+    monkeypatch.setattr(jaccard_join, "_stored", watched)
+    rows = [(k, f"a b c d e f g h {k % 3}") for k in range(9)]
+    assert jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).count() == 9
+    assert left[0] == set()
+
+
 def test_bitmaps_of_different_widths_never_differ_more_than_their_sets():
     elements = np.random.default_rng(3).integers(1, 2**63, 1100, dtype=np.uint64)
     sets = [elements[:1000], elements[40:], elements[:0], elements[:30]]
