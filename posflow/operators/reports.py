@@ -440,6 +440,14 @@ def _plain(code: str) -> Column:
     return F.translate(code, string.ascii_uppercase + BLANKS, string.ascii_lowercase)
 
 
+def _by_code(rows: DataFrame, code: str) -> DataFrame:
+    """Rows dealt out by code to all shuffle partitions, which aren't merged even if they are small.
+
+    Each task then holds few codes, whether it counts them or joins them with others dealt out alike.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), code)
+
+
 def master_code_hygiene(tables: dict[str, DataFrame]) -> DataFrame:
     """Office and member codes that miss a master code only through blanks or letter case.
 
@@ -450,17 +458,20 @@ def master_code_hygiene(tables: dict[str, DataFrame]) -> DataFrame:
     found = None
     for kind, own, key in (("office", "offices", "office_code"), ("member", "member_master", "member_code")):
         issued = tables["new_codes"].where(F.col("kind") == kind).select("code")
-        masters = tables[own].select(F.col(key).alias("master_code")).union(issued).where("master_code is not null").distinct()
-        codes = None
+        masters = tables[own].select(F.col(key).alias("master_code")).union(issued).where("master_code is not null")
+        deal = _by_code if kind == "member" else lambda rows, code: rows
+        masters = deal(masters, "master_code").distinct()
+        missed = None
         for source in CODE_COLUMNS[kind]:
             table, column = source.split(".")
             amount = F.sum("amount") if "amount" in tables[table].columns else F.lit(None)
-            counted = tables[table].groupBy(F.col(column).alias("code")).agg(
+            counted = deal(tables[table], column).groupBy(F.col(column).alias("code")).agg(
                 F.count("*").alias("lines"), amount.cast("decimal(38,9)").alias("amount")
             )
             counted = counted.select(F.lit(source).alias("source"), "code", "lines", "amount")
-            codes = counted if codes is None else codes.union(counted)
-        missed = codes.join(masters, codes["code"] == masters["master_code"], "left_anti").withColumn("plain", _plain("code"))
+            unknown = counted.join(masters, counted["code"] == masters["master_code"], "left_anti")
+            missed = unknown if missed is None else missed.union(unknown)
+        missed = missed.withColumn("plain", _plain("code"))
         matched = missed.where("plain <> ''").join(masters.withColumn("plain", _plain("master_code")), "plain")
         matched = matched.select("source", "code", "master_code", "lines", "amount")
         found = matched if found is None else found.union(matched)

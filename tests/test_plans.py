@@ -115,3 +115,11 @@ def test_codes_are_dealt_out_before_they_are_counted(spark, sf001):
 def test_repeated_lines_are_shuffled_once(spark, sf001):
     lines = reports.duplicate_sales_lines(read_table(spark, sf001, "pos_lines"))
     assert plan_of(lines).count("Exchange ") == 1
+
+
+def test_member_codes_are_dealt_out_before_their_spelling_is_checked(spark, sf001):
+    names = {x.split(".")[0] for columns in reports.CODE_COLUMNS.values() for x in columns} | {"offices", "new_codes"}
+    found = reports.master_code_hygiene({name: read_table(spark, sf001, name) for name in names})
+    dealt = [x for x in plan_of(found).splitlines() if "REPARTITION_BY_NUM" in x]
+    # The members of sales lines and of lines keyed by hand.
+    assert len([x for x in dealt if "hashpartitioning(member#" in x]) == 2
