@@ -21,7 +21,7 @@ def is_blank(c: Column | str) -> Column:
 
 def trim_spaces(c: Column | str) -> Column:
     """Remove leading and trailing ASCII spaces only (not tabs or other blanks)."""
-    return F.regexp_replace(_col(c), r"^ +| +\z", "")
+    return F.trim(_col(c))
 
 
 def integer_value(c: Column | str) -> Column:

@@ -76,7 +76,7 @@ def decide(report: DataFrame) -> DataFrame:
 
 
 def _scan_feed(spark: SparkSession, root: str, feed: Feed, uploads: list[tuple[int, str]]) -> str:
-    """Read, validate and stage one feed's files as Parquet; return the scratch folder."""
+    """Read, validate and stage one feed's files as typed Parquet; return the scratch folder."""
     paths = [upload_file(root, uid, path) for uid, path in uploads]
     lines = read_feed(spark, paths, feed)
     validated = lines.select(
@@ -84,7 +84,7 @@ def _scan_feed(spark: SparkSession, root: str, feed: Feed, uploads: list[tuple[i
             landed_upload_id(F.col(FILE_COLUMN), root),
             F.raise_error(F.concat(F.lit("no upload folder in "), FILE_COLUMN)).cast("bigint"),
         ).alias("upload_id"),
-        *feed.columns,
+        *typed_values(feed),
         line_reason(feed).alias("reason"),
     )
     scratch = fresh_dir(spark, f"landed-{feed.name}")
@@ -179,7 +179,7 @@ def _apply(spark: SparkSession, warehouse: str, feeds: Mapping[str, Feed], scrat
             sales_winners.append(w)
             continue
         staged = spark.read.parquet(scratch[feed.name])
-        good = staged.where((F.col("upload_id") == w["upload_id"]) & F.col("reason").isNull()).select(*typed_values(feed))
+        good = staged.where((F.col("upload_id") == w["upload_id"]) & F.col("reason").isNull()).select(*feed.columns)
         replace_table(good, warehouse, w["destination"], schema=feed.typed_schema)
     if not sales_winners:
         return
@@ -189,7 +189,7 @@ def _apply(spark: SparkSession, warehouse: str, feeds: Mapping[str, Feed], scrat
     )
     staged = spark.read.parquet(scratch[feed.name])
     good = staged.where(F.col("reason").isNull()).join(F.broadcast(days), "upload_id", "inner")
-    rows = good.select(*typed_values(feed), "delivery_date")
+    rows = good.select(*feed.columns, "delivery_date")
     with_rows = {r["delivery_date"] for r in rows.select("delivery_date").distinct().collect()}
     replace_deliveries(rows, warehouse, sales_winners[0]["destination"])
     without_rows = [w["delivery_date"] for w in sales_winners if w["delivery_date"] not in with_rows]

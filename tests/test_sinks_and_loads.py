@@ -263,3 +263,11 @@ def test_the_fact_keeps_late_lines_and_shuffles_no_others(spark, monkeypatch):
     assert refresh.rebuild_fact(spark, warehouse).rows == 4
     written = read_table(spark, warehouse, "transaction")
     assert sorted(written.collect()) == sorted(build_sales(staged).select(written.columns).collect())
+
+
+def test_landed_lines_are_typed_as_they_are_read(spark):
+    landing = tempfile.mkdtemp(prefix="posflow-landing-")
+    path = "data/diff_transaction_20200815.csv.gz"
+    land(landing, 1, path, [sales_line("20200814", "' 10 '"), sales_line("20200814", "x")], dt.datetime(2020, 8, 15))
+    staged = spark.read.parquet(loads._scan_feed(spark, landing, FEEDS["transaction"], [(1, path)]))
+    assert {(r["amount"], r["reason"]) for r in staged.collect()} == {(D(10), None), (None, "not_numeric:amount")}
